@@ -310,3 +310,36 @@ def unseen_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterlytics.plans.ingest import unseen_files
 
     return unseen_files(read_table(spark, tables_dir, LOG_FILES), read_table(spark, tables_dir, INGEST_LEDGER))
+
+
+# Sequences, smoothing and spectra ------------------------------------------------------
+
+
+def ewma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterlytics.operators.smoothing import ewma as run
+
+    return run(_readings(spark, tables_dir), "PSYS", span=20.0)
+
+
+def throttle_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterlytics.operators.throttle import throttle_snapshots as run
+
+    return run(_readings(spark, tables_dir), min_interval=5.0)
+
+
+def throttle_hold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterlytics.operators.throttle import throttle_hold as run
+
+    return run(_readings(spark, tables_dir), min_interval=5.0)
+
+
+def power_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterlytics.operators.spectral import power_spectrum as run
+
+    return run(_readings(spark, tables_dir), "PSYS", spacing=5.0)
+
+
+def spectrogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterlytics.operators.spectral import spectrogram as run
+
+    return run(_readings(spark, tables_dir), "PSYS", nfft=1024, fs=12.0, overlap=128)
