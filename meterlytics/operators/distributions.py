@@ -3,7 +3,8 @@
 Exact quantiles over a meter's whole history cannot sort the history in one task.  They are
 found in one pass after a sketch: ``percentile_approx`` brackets each target rank within a
 narrow band of values, and only the values inside the band are gathered and sorted.  The
-band holds about ``8 / accuracy`` of a group's values however large the group is.
+band holds about ``8 / accuracy`` of a group's values (plus its two neighbours) however
+large the group is.
 """
 
 from __future__ import annotations
@@ -46,20 +47,31 @@ def exact_quantiles(
     aggs = []
     for i, _ in enumerate(qs):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        aggs.append(F.count_if(F.col("_v") < lo).alias(f"_below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")))).alias(f"_band{i}"))
+        v = F.col("_v")
+        aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
+        # The sketch's rank for a probe can round one place either way, so the nearest
+        # value on each side of the band is kept too.
+        aggs.append(F.max(F.when(v < lo, v)).alias(f"_prev{i}"))
+        aggs.append(F.min(F.when(v > hi, v)).alias(f"_next{i}"))
+        aggs.append(F.sort_array(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_band{i}"))
     picked = banded.groupBy(*keys, "_n").agg(*aggs)
     outs = []
     for i, q in enumerate(qs):
         pos = F.lit(q) * (F.col("_n") - 1)
         t = F.floor(pos).cast("long")
         frac = pos - t
-        band, below = F.col(f"_band{i}"), F.col(f"_below{i}")
-        k = (t - below + 1).cast("int")
-        k_next = F.least(t + 1, F.col("_n") - 1) - below + 1
+        prev, nxt = F.col(f"_prev{i}"), F.col(f"_next{i}")
+        band = F.concat(
+            F.when(prev.isNotNull(), F.array(prev)).otherwise(F.array().cast("array<double>")),
+            F.col(f"_band{i}"),
+            F.when(nxt.isNotNull(), F.array(nxt)).otherwise(F.array().cast("array<double>")),
+        )
+        first = F.col(f"_below{i}") - F.when(prev.isNotNull(), 1).otherwise(0)
+        k = (t - first + 1).cast("int")
+        k_next = (F.least(t + 1, F.col("_n") - 1) - first + 1).cast("int")
         lo_v = F.try_element_at(band, k)
-        hi_v = F.try_element_at(band, k_next.cast("int"))
-        ok = (k >= 1) & (k_next.cast("int") <= F.size(band))
+        hi_v = F.try_element_at(band, k_next)
+        ok = (k >= 1) & (k_next <= F.size(band))
         outs.append(F.when(ok, lo_v + frac * (hi_v - lo_v)))
     return picked.select(*keys, "_n", F.array(*outs).alias("_q"))
 

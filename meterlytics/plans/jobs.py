@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlytics.operators import alarms, decode, distributions, energy, formatting, quality, resample, select
+from meterlytics.operators import alarms, decode, distributions, energy, formatting, quality, select
+from meterlytics.operators import resample as binning
 from meterlytics.sources import logs, xml
 from meterlytics.sources.tables import (
     COIL_FRAMES,
@@ -160,36 +161,36 @@ def measures_present(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Resampling and profiles ---------------------------------------------------------------
 
 
-def resample_power(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.resample(_readings(spark, tables_dir), "PSYS", "15 minutes")
+def resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return binning.resample(_readings(spark, tables_dir), "PSYS", "15 minutes")
 
 
 def dense_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.dense_hourly_mean(_readings(spark, tables_dir), "PSYS", "1 hour")
+    return binning.dense_hourly_mean(_readings(spark, tables_dir), "PSYS", "1 hour")
 
 
 def power_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.power_band(_readings(spark, tables_dir), width="5 minutes")
+    return binning.power_band(_readings(spark, tables_dir), width="5 minutes")
 
 
 def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.dashboard_series(_readings(spark, tables_dir), "power", "yesterday", today="2025-06-16", width="2 minutes")
+    return binning.dashboard_series(_readings(spark, tables_dir), "power", "yesterday", today="2025-06-16", width="2 minutes")
 
 
 def stacked_power(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.stacked_power(_readings(spark, tables_dir), "5 minutes")
+    return binning.stacked_power(_readings(spark, tables_dir), "5 minutes")
 
 
 def day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.day_profile(_readings(spark, tables_dir))
+    return binning.day_profile(_readings(spark, tables_dir))
 
 
 def step_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.step_noise(_readings(spark, tables_dir), "PSYS", limit=50.0, width="5 minutes")
+    return binning.step_noise(_readings(spark, tables_dir), "PSYS", limit=50.0, width="5 minutes")
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resample.rolling_mean(_readings(spark, tables_dir), "PSYS", rows=60)
+    return binning.rolling_mean(_readings(spark, tables_dir), "PSYS", rows=60)
 
 
 # Distributions and steps ---------------------------------------------------------------

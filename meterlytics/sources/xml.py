@@ -44,8 +44,9 @@ def parsed(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("doc", F.from_xml(F.col("payload"), SNAPSHOT_SCHEMA, _XML_OPTIONS))
 
 
-def reject_reason(doc: Column = F.col("doc")) -> Column:
+def reject_reason(doc: Column | None = None) -> Column:
     """First reason a document must be rejected, NULL when valid."""
+    doc = F.col("doc") if doc is None else doc
     return (
         F.when(doc.getField(_CORRUPT).isNotNull() | doc.isNull(), F.lit("malformed"))
         .when(
