@@ -1,15 +1,18 @@
 """Loading raw text logs into the readings store, once per file.
 
-The store is Parquet partitioned by ``day``; the ingest job also partitions by
-``source_file`` (the basename) and overwrites partitions dynamically, so retrying a run
-replaces exactly what the failed attempt wrote.  The ledger (``dt``, ``path``, ``basename``)
-is appended only after a file's rows are stored, and a file whose basename is recorded is
-never loaded again.  One writer per store is assumed.
+**Store layout.**  Rows are Parquet partitioned by ``day``, ``source_file`` (the log's
+basename) and ``run`` (a fresh id per load attempt).  The ledger (``dt``, ``path``,
+``basename``, plus the ``run`` that loaded the file) is the commit record: a file's rows
+count only when the ledger names their run.  A load that dies after writing rows but before
+its ledger entry leaves an uncommitted run that readers ignore, and the retry writes a new
+run; nothing is ever deleted or overwritten, and a rerun finds every file recorded and
+loads nothing.  One writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +23,48 @@ from meterlytics.functions.columns import basename, day_of
 from meterlytics.sources.logs import parse_log_files, rejected_log_lines
 
 LEDGER_SCHEMA = T.StructType(
-    [T.StructField("dt", T.TimestampType()), T.StructField("path", T.StringType()), T.StructField("basename", T.StringType())]
+    [
+        T.StructField("dt", T.TimestampType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("basename", T.StringType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
 )
 
 
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """The ingest ledger; a ledger that does not exist yet reads as empty."""
+    """The ingest ledger; a ledger that does not exist yet reads as empty.  Entries without a
+    ``run`` were recorded by earlier loads into other stores."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if _missing(err):
             return spark.createDataFrame([], LEDGER_SCHEMA)
         raise
 
 
+def seed_ledger(spark: SparkSession, entries: DataFrame, ledger: str) -> None:
+    """Append existing ``(dt, path, basename)`` entries to a ledger, e.g. files loaded before."""
+    entries.select(
+        "dt", "path", "basename", F.lit(None).cast("string").alias("run"), F.lit(None).cast("long").alias("batch_id")
+    ).write.mode("append").parquet(ledger)
+
+
+def read_store(spark: SparkSession, store: str, ledger: str) -> DataFrame:
+    """Committed store rows: those whose ``(source_file, run)`` the ledger records."""
+    rows = spark.read.parquet(store)
+    committed = read_ledger(spark, ledger).filter(F.col("run").isNotNull()).select(
+        F.col("basename").alias("source_file"), "run"
+    ).distinct()
+    return rows.join(committed, ["source_file", "run"], "left_semi")
+
+
 def unseen_files(log_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed files whose basename the ledger has not recorded (exact, case-sensitive)."""
     known = ledger.select("basename").distinct()
@@ -51,69 +82,117 @@ def wide_rows(parsed: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def _measures(parsed: DataFrame) -> list[str]:
-    # Header vocabulary, bounded by the measure catalog.
+def measures_in(parsed: DataFrame) -> list[str]:
+    """Measure names found in the logs' headers; bounded by the measure catalog."""
     return sorted(r["measure"] for r in parsed.select("measure").distinct().collect())
 
 
-def convert_logs_to_store(spark: SparkSession, log_files: DataFrame, store: str, mode: str = "append", quarantine: str | None = None) -> DataFrame:
-    """Convert every given log file into the store, replacing it or appending to it.
+def _generations(spark: SparkSession, store: str) -> list[int]:
+    try:
+        rows = spark.read.parquet(store).select("generation").distinct().collect()
+    except Exception as err:
+        if _missing(err):
+            return []
+        raise
+    return sorted(r["generation"] for r in rows)
 
-    No ledger and no deduplication: converting the same files twice in append mode stores
-    their rows twice.  Returns the parsed rows that were stored; rejected lines go to
-    ``quarantine`` when given.
+
+def read_generation(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of a converted store: its newest generation."""
+    rows = spark.read.parquet(store)
+    newest = rows.agg(F.max("generation").alias("generation"))
+    return rows.join(newest, "generation", "left_semi").drop("generation")
+
+
+def convert_logs_to_store(
+    spark: SparkSession, log_files: DataFrame, store: str, mode: str = "append", quarantine: str | None = None
+) -> DataFrame:
+    """Convert every given log file into a store partitioned by day, replacing the store's
+    content or appending to it.
+
+    The store is kept in generations: ``replace`` starts a new one, ``append`` adds to the
+    newest, and ``read_generation`` reads the newest, so earlier content is discarded
+    without deleting files.  No ledger and no deduplication: converting the same files twice
+    in append mode stores their rows twice.  Returns the parsed rows; rejected lines go to
+    ``quarantine`` if given.
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
     parsed = parse_log_files(log_files)
-    rows = wide_rows(parsed, _measures(parsed)).drop("path", "line_no")
-    rows.write.mode("overwrite" if mode == "replace" else "append").partitionBy("day").parquet(store)
+    measures = measures_in(parsed)
+    existing = _generations(spark, store)
+    generation = time.time_ns() if mode == "replace" or not existing else existing[-1]
+    if measures:
+        rows = wide_rows(parsed, measures).drop("path", "line_no").withColumn("generation", F.lit(generation).cast("long"))
+        rows.write.mode("append").partitionBy("generation", "day").parquet(store)
     if quarantine:
         rejected_log_lines(log_files).write.mode("append").parquet(quarantine)
     return parsed
 
 
+def load_files(
+    spark: SparkSession,
+    log_files: DataFrame,
+    taken: DataFrame,
+    store: str,
+    ledger: str,
+    quarantine: str | None = None,
+    batch_id: int | None = None,
+    now: dt.datetime | None = None,
+) -> str:
+    """Write the rows of the ``taken`` files (``path``, ``basename``) as a new run, then
+    commit the run by appending one ledger entry per file.  Returns the run id."""
+    run = uuid.uuid4().hex
+    files = log_files.join(taken.select("path"), "path", "left_semi")
+    parsed = parse_log_files(files)
+    measures = measures_in(parsed)
+    if measures:
+        rows = (
+            wide_rows(parsed, measures)
+            .withColumn("source_file", basename("path"))
+            .withColumn("run", F.lit(run))
+            .drop("path", "line_no")
+        )
+        rows.write.mode("append").partitionBy("day", "source_file", "run").parquet(store)
+    if quarantine:
+        rejected_log_lines(files).withColumn("run", F.lit(run)).write.mode("append").parquet(quarantine)
+    stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = taken.select(
+        F.lit(stamp).cast("timestamp").alias("dt"),
+        "path",
+        "basename",
+        F.lit(run).alias("run"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    )
+    entries.write.mode("append").parquet(ledger)
+    return run
+
+
 def ingest_new_log_files(
     spark: SparkSession,
     log_files: DataFrame,
     store: str,
     ledger: str,
-    runs: str,
+    manifests: str,
     quarantine: str | None = None,
     now: dt.datetime | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Append the readings of files whose basename the ledger lacks, then record them.
+    """Load files whose basename the ledger lacks and record them.
 
-    ``runs`` is a folder for this job's run manifests.  Returns ``(rows, entries)``: the
-    parsed rows of the files this run loaded, and the ledger entries it appended.  Two new
-    files with one basename fail the run before anything is written.  A rerun on the same
-    inputs loads nothing; a retry after a crash before the ledger write replaces the
-    partitions the crashed attempt wrote.
+    Returns ``(rows, entries)``: the parsed rows of the files this run loaded and the ledger
+    entries it appended.  Two new files with one basename fail the run before anything is
+    written.  ``manifests`` keeps the file set of each run.
     """
-    run_id = uuid.uuid4().hex[:12]
     new = unseen_files(log_files, read_ledger(spark, ledger))
-    manifest_path = f"{runs.rstrip('/')}/run={run_id}"
-    # Fix this run's file set before the ledger changes: a lazy plan would re-evaluate
-    # against the updated ledger and find nothing new.
-    new.write.mode("overwrite").parquet(manifest_path)
+    manifest_path = f"{manifests.rstrip('/')}/{uuid.uuid4().hex}"
+    # Fix this run's file set before the ledger changes: a lazy plan would be evaluated
+    # again against the updated ledger and find nothing new.
+    new.write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     clash = manifest.groupBy("basename").count().filter(F.col("count") > 1).limit(1).collect()
     if clash:
         raise ValueError(f"two new files share the basename {clash[0]['basename']!r}; nothing loaded")
-    taken = log_files.join(manifest.select("path"), "path", "left_semi")
-    parsed = parse_log_files(taken)
-    measures = _measures(parsed)
-    if measures:
-        rows = wide_rows(parsed, measures).withColumn("source_file", basename("path")).drop("path", "line_no")
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "source_file")
-            .parquet(store)
-        )
-    if quarantine:
-        rejected_log_lines(taken).write.mode("append").parquet(quarantine)
-    stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entries = manifest.select(F.lit(stamp).cast("timestamp").alias("dt"), "path", "basename")
-    entries.write.mode("append").parquet(ledger)
-    return parsed, spark.read.parquet(ledger).join(manifest.select("path"), "path", "left_semi").select("dt", "path", "basename")
+    run = load_files(spark, log_files, manifest, store, ledger, quarantine, now=now)
+    rows = parse_log_files(log_files.join(manifest.select("path"), "path", "left_semi"))
+    entries = read_ledger(spark, ledger).filter(F.col("run") == run).select("dt", "path", "basename")
+    return rows, entries
