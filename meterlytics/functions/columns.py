@@ -97,8 +97,9 @@ def equal_width_bin(value: Column, lo: float, hi: float, bins: int) -> Column:
 
 
 def fixed3(value: Column) -> Column:
-    """A number in fixed notation with exactly three decimals, no grouping."""
-    return F.format_string("%.3f", value)
+    """A number in fixed notation with exactly three decimals, no grouping; NULL stays NULL
+    (``format_string`` alone would write the text ``null``)."""
+    return F.when(value.isNotNull(), F.format_string("%.3f", value))
 
 
 def basename(path: str | Column) -> Column:
