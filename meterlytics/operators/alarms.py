@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlytics.functions.columns import clean, day_of
-from meterlytics.operators.sequence import CHUNK, COUNT, IDX, RANK, attach_index, chunk_offsets, chunked
+from meterlytics.operators.sequence import CHUNK, COUNT, IDX, RANK, WIDTH, attach_index, chunk_offsets, chunked
 
 COIL_BITS = 40
 
@@ -83,10 +83,11 @@ def alarm_counts_daily(coil_frames: DataFrame) -> DataFrame:
     )
 
 
-def with_index(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def with_index(df: DataFrame, keys: list[str], order: list[Column], keep_width: bool = False) -> DataFrame:
     """Add ``_idx``, the row's 0-based position in its key's whole series."""
     d = chunked(df, keys, order)
-    return attach_index(d, chunk_offsets(d, keys), keys).drop(CHUNK, RANK, COUNT)
+    out = attach_index(d, chunk_offsets(d, keys), keys).drop(CHUNK, RANK, COUNT)
+    return out if keep_width else out.drop(WIDTH)
 
 
 def runs(df: DataFrame, keys: list[str], value: str, order: list[Column]) -> DataFrame:
@@ -96,7 +97,7 @@ def runs(df: DataFrame, keys: list[str], value: str, order: list[Column]) -> Dat
     the key's rows with the same value is constant along a run.  Both positions come from
     chunked windows, so no key is ever gathered into one task.
     """
-    a = with_index(df, keys, order).withColumnRenamed(IDX, "_pos")
+    a = with_index(df, keys, order, keep_width=True).withColumnRenamed(IDX, "_pos")
     b = with_index(a, [*keys, value], order).withColumnRenamed(IDX, "_pos_v")
     return b.withColumn("_run", F.col("_pos") - F.col("_pos_v")).drop("_pos", "_pos_v")
 

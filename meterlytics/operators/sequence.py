@@ -30,6 +30,13 @@ HALO = "_halo"
 J = "_j"
 
 DEFAULT_CHUNK_US = MICROS_PER_HOUR
+WIDTH = "_width"
+# Rows a chunk should hold when widths adapt to each meter's density.
+TARGET_CHUNK_ROWS = 50_000
+# The per-meter width table is broadcast only up to this many keys; beyond it the fixed
+# default width is used, so nothing unbounded is ever broadcast.
+MAX_WIDTH_KEYS = 500_000
+MIN_CHUNK_US = 60 * 1_000_000
 
 WindowCols = Callable[[Window], dict[str, Column]]
 
@@ -38,13 +45,57 @@ def chunk_window(keys: Sequence[str], order: Sequence[Column]):
     return Window.partitionBy(*keys, CHUNK).orderBy(*order)
 
 
+def chunk_widths(df: DataFrame, keys: Sequence[str], time_col: str = "ts", target_rows: int = TARGET_CHUNK_ROWS) -> DataFrame | None:
+    """Per key, a chunk width in microseconds (a power of two) that gives about
+    ``target_rows`` rows per chunk at the key's average density.
+
+    Returns None when there are more than ``MAX_WIDTH_KEYS`` keys: the table would then be
+    too large to broadcast, and joining it any other way would shuffle by meter alone.
+    """
+    t = micros(time_col)
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), (F.max(t) - F.min(t) + 1).alias("_span"))
+    raw = F.greatest(F.lit(float(MIN_CHUNK_US)), F.col("_span").cast("double") * F.lit(float(target_rows)) / F.col("_rows"))
+    widths = stats.select(*keys, F.pow(F.lit(2.0), F.ceil(F.log2(raw))).cast("long").alias(WIDTH)).cache()
+    if widths.count() > MAX_WIDTH_KEYS:
+        widths.unpersist()
+        return None
+    return widths
+
+
+def with_chunk(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str = "ts",
+    chunk_us: int | None = None,
+    target_rows: int = TARGET_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``_width`` and the chunk number ``_chunk = floor(t / _width)``.
+
+    With ``chunk_us`` the width is fixed; otherwise it adapts to each key's density.  A
+    frame that already carries a chunk number keeps it.
+    """
+    if CHUNK in df.columns:
+        return df
+    if WIDTH in df.columns and chunk_us is None:
+        # A width measured on a coarser key still bounds the rows per chunk of a subset.
+        return df.withColumn(CHUNK, F.floor(micros(time_col) / F.col(WIDTH)))
+    widths = None if chunk_us is not None else chunk_widths(df, keys, time_col, target_rows)
+    if widths is None:
+        d = df.withColumn(WIDTH, F.lit(chunk_us or DEFAULT_CHUNK_US).cast("long"))
+    else:
+        # At most MAX_WIDTH_KEYS small rows: checked above, so safe to broadcast.
+        d = df.join(F.broadcast(widths), list(keys))
+    return d.withColumn(CHUNK, F.floor(micros(time_col) / F.col(WIDTH)))
+
+
 def chunked(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     time_col: str = "ts",
-    chunk_us: int = DEFAULT_CHUNK_US,
+    chunk_us: int | None = None,
     window_cols: WindowCols | None = None,
+    target_rows: int = TARGET_CHUNK_ROWS,
 ) -> DataFrame:
     """Add the chunk number, the 1-based rank inside the chunk and the chunk's row count.
 
@@ -52,7 +103,7 @@ def chunked(
     ``window_cols`` may add further window expressions over the same chunk window; they are
     computed in the same pass.
     """
-    d = df.withColumn(CHUNK, F.floor(micros(time_col) / F.lit(chunk_us)))
+    d = with_chunk(df, keys, time_col, chunk_us, target_rows)
     w = chunk_window(keys, order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {RANK: F.row_number().over(w), COUNT: F.count(F.lit(1)).over(whole)}
@@ -145,8 +196,9 @@ def with_lags(
     values: Sequence[str],
     max_lag: int,
     time_col: str = "ts",
-    chunk_us: int = DEFAULT_CHUNK_US,
+    chunk_us: int | None = None,
     same: str | None = None,
+    target_rows: int = TARGET_CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``{v}_lag{L}`` for L in 1..max_lag: ``v`` at the row L places earlier in the order.
 
@@ -158,7 +210,7 @@ def with_lags(
     def lags(w):
         return {f"_in_{v}_{lag}": F.lag(v, lag).over(w) for v in carry for lag in range(1, max_lag + 1)}
 
-    d = chunked(df, keys, order, time_col, chunk_us, lags)
+    d = chunked(df, keys, order, time_col, chunk_us, lags, target_rows)
     offsets = chunk_offsets(d, keys)
     d = attach_halo(d, offsets, keys, carry, max_lag)
     cols = {}
@@ -174,7 +226,7 @@ def with_lags(
                 val = F.when(got[same] == F.col(same), val)
             cols[f"{v}_lag{lag}"] = val
     d = d.withColumns(cols)
-    return d.drop(*[f"_in_{v}_{lag}" for v in carry for lag in range(1, max_lag + 1)], HALO)
+    return d.drop(*[f"_in_{v}_{lag}" for v in carry for lag in range(1, max_lag + 1)], HALO, WIDTH)
 
 
 def with_trailing_mean(
@@ -185,7 +237,8 @@ def with_trailing_mean(
     rows: int,
     out: str,
     time_col: str = "ts",
-    chunk_us: int = DEFAULT_CHUNK_US,
+    chunk_us: int | None = None,
+    target_rows: int = TARGET_CHUNK_ROWS,
 ) -> DataFrame:
     """Mean of ``value`` over the row and the ``rows - 1`` before it.
 
@@ -200,7 +253,7 @@ def with_trailing_mean(
             "_in_valid": F.count(value).over(f),
         }
 
-    d = chunked(df, keys, order, time_col, chunk_us, frame)
+    d = chunked(df, keys, order, time_col, chunk_us, frame, target_rows)
     if rows > 1:
         offsets = chunk_offsets(d, keys)
         d = attach_halo(d, offsets, keys, [value], rows - 1)
@@ -219,7 +272,7 @@ def with_trailing_mean(
         ).drop(HALO)
     else:
         d = d.withColumn(out, F.col(value))
-    return d.drop("_in_sum", "_in_valid")
+    return d.drop("_in_sum", "_in_valid", WIDTH)
 
 
 def with_forward_fill(
@@ -228,8 +281,9 @@ def with_forward_fill(
     order: Sequence[Column],
     fills: dict[str, str],
     time_col: str = "ts",
-    chunk_us: int = DEFAULT_CHUNK_US,
+    chunk_us: int | None = None,
     present: str | None = None,
+    target_rows: int = TARGET_CHUNK_ROWS,
 ) -> DataFrame:
     """For each ``out -> src`` in ``fills``: ``src`` of the latest row at or before this one
     (in the order) where ``present`` is true (default: where the first source is non-NULL).
@@ -243,11 +297,11 @@ def with_forward_fill(
         upto = w.rowsBetween(Window.unboundedPreceding, 0)
         return {"_in_last": F.last(F.when(F.col("_has"), carry_struct), ignorenulls=True).over(upto)}
 
-    d = chunked(d0, keys, order, time_col, chunk_us, fill)
+    d = chunked(d0, keys, order, time_col, chunk_us, fill, target_rows)
     ends = d.filter(F.col(RANK) == F.col(COUNT)).select(*keys, CHUNK, F.col("_in_last").alias("_end"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.withColumn("_carry", F.last("_end", ignorenulls=True).over(before)).select(*keys, CHUNK, "_carry")
     d = d.join(carry, [*keys, CHUNK], "left")
     got = F.coalesce(F.col("_in_last"), F.col("_carry"))
     d = d.withColumns({o: got.getField(s) for o, s in fills.items()})
-    return d.drop("_in_last", "_carry", "_has")
+    return d.drop("_in_last", "_carry", "_has", WIDTH)

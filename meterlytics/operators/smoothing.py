@@ -118,7 +118,8 @@ def ewma(readings: DataFrame, measure: str = "PSYS", span: float = 20.0) -> Data
         .applyInPandas(per_chunk, out_schema)
         .withColumn("_raw", F.nanvl("_raw", F.lit(None).cast("double")))
     )
-    filled = with_forward_fill(raw.drop(CHUNK), keys, [F.col("ts"), F.col(measure).asc_nulls_first(), F.col(RANK)], {"ewma": "_raw"})
+    # Same chunks as above: the fill reuses the chunk number instead of measuring again.
+    filled = with_forward_fill(raw, keys, [F.col("ts"), F.col(measure).asc_nulls_first(), F.col(RANK)], {"ewma": "_raw"})
     return filled.select("meter_id", "ts", measure, "ewma")
 
 

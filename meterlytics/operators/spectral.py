@@ -128,10 +128,58 @@ def distributed_fft(values: DataFrame, sizes: DataFrame) -> DataFrame:
     return y.select("meter_id", (F.col("g") + F.col("len1") * F.col("f")).alias("k"), "re", "im")
 
 
-def power_spectrum(readings: DataFrame, measure: str = "PSYS", spacing: float = 5.0) -> DataFrame:
+# Series up to this many values are transformed in one pandas call (at most 16 MB of
+# complex values); longer ones take the distributed path.
+ONE_TASK_LENGTH = 1 << 20
+
+SPECTRUM_SCHEMA = T.StructType(
+    [
+        T.StructField("meter_id", T.StringType()),
+        T.StructField("k", T.LongType()),
+        T.StructField("freq_hz", T.DoubleType()),
+        T.StructField("power", T.DoubleType()),
+    ]
+)
+
+
+def _spectrum_out(df: DataFrame) -> DataFrame:
+    return df.select("meter_id", "k", "freq_hz", "power").withColumn(
+        "power_db", F.when(F.col("power") > 0, 10.0 * F.log10("power"))
+    )
+
+
+def power_spectrum(
+    readings: DataFrame, measure: str = "PSYS", spacing: float = 5.0, one_task_length: int = ONE_TASK_LENGTH
+) -> DataFrame:
     """Unnormalised two-sided power spectrum ``|X_k|^2`` of each meter's whole series, its
-    ``10 log10`` (NULL at 0) and the frequency ``k / (N d)`` folded to negative above N/2."""
+    ``10 log10`` (NULL at 0) and the frequency ``k / (N d)`` folded to negative above N/2.
+
+    Series of at most ``one_task_length`` values are transformed whole in one pandas call;
+    longer ones with the distributed FFT, so no group ever exceeds that bound.
+    """
     series = _series(readings, measure)
+
+    def whole(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values("n")["x"].to_numpy(dtype=float)
+        n = len(x)
+        power = np.abs(np.fft.fft(x)) ** 2
+        return pd.DataFrame(
+            {"meter_id": pdf["meter_id"].iloc[0], "k": np.arange(n, dtype=np.int64), "freq_hz": np.fft.fftfreq(n, spacing), "power": power}
+        )
+
+    short = series.filter(F.col("length") <= one_task_length).select("meter_id", "n", "x").groupBy("meter_id").applyInPandas(whole, SPECTRUM_SCHEMA)
+    out = _spectrum_out(short)
+    # One scalar, from a plain count per meter, decides whether any series needs the
+    # distributed path at all.
+    counted = readings.select("meter_id", clean(measure).alias("x")).filter(F.col("x").isNotNull())
+    longest = counted.groupBy("meter_id").count().agg(F.max("count")).first()[0]
+    if longest is not None and longest > one_task_length:
+        out = out.unionByName(_spectrum_out(_distributed_spectrum(series.filter(F.col("length") > one_task_length), spacing)))
+    return out
+
+
+def _distributed_spectrum(series: DataFrame, spacing: float) -> DataFrame:
+    """Bluestein's DFT of each meter's series through length-M four-step FFTs."""
     sizes = _sizes(series.select("meter_id", "length").distinct())
     # a_n = x_n * conj(c_n)
     a = series.select(
@@ -164,7 +212,7 @@ def power_spectrum(readings: DataFrame, measure: str = "PSYS", spacing: float =
         F.col("k").cast("long").alias("k"),
         freq.alias("freq_hz"),
         power.alias("power"),
-    ).withColumn("power_db", F.when(F.col("power") > 0, 10.0 * F.log10("power")))
+    )
 
 
 def spectrogram(

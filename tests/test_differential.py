@@ -39,10 +39,10 @@ def keyed(pdf, cols):
     return pdf.sort_values(["meter_id", "ts"] + cols, kind="mergesort", na_position="first").reset_index(drop=True)
 
 
-@pytest.mark.parametrize("chunk_us", [60 * MICROS_PER_MINUTE, 2 * MICROS_PER_MINUTE])
-def test_lags_match_shift(spark, readings, series, chunk_us):
+@pytest.mark.parametrize("chunk_us,target_rows", [(None, 50_000), (None, 7), (60 * MICROS_PER_MINUTE, 0), (2 * MICROS_PER_MINUTE, 0)])
+def test_lags_match_shift(spark, readings, series, chunk_us, target_rows):
     base = readings.select("meter_id", "ts", F.nanvl("PSYS", F.lit(None).cast("double")).alias("x"))
-    got = with_lags(base, ["meter_id"], value_order("x"), ["x"], 4, chunk_us=chunk_us).select(
+    got = with_lags(base, ["meter_id"], value_order("x"), ["x"], 4, chunk_us=chunk_us, target_rows=target_rows).select(
         "meter_id", "ts", "x", *[f"x_lag{i}" for i in range(1, 5)]
     ).toPandas()
     want = series.copy()
@@ -132,8 +132,9 @@ def test_throttle_small_chunks_and_dense_times(spark):
     assert held["accepted_ts"].notna().all() and len(held) == len(rows)
 
 
-def test_power_spectrum_matches_numpy(spark, readings, series):
-    got = power_spectrum(readings, "PSYS", 5.0).toPandas()
+@pytest.mark.parametrize("one_task_length", [1 << 20, 0])
+def test_power_spectrum_matches_numpy(spark, readings, series, one_task_length):
+    got = power_spectrum(readings, "PSYS", 5.0, one_task_length=one_task_length).toPandas()
     for meter, grp in series.dropna(subset=["x"]).groupby("meter_id"):
         x = grp["x"].to_numpy()
         want = np.abs(np.fft.fft(x)) ** 2
