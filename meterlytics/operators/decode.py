@@ -182,3 +182,21 @@ def device_info_history(frames: DataFrame) -> DataFrame:
     return labelled.groupBy("meter_id", "firmware", "_run").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("captures")
     ).drop("_run")
+
+
+def assemble_snapshots(values: DataFrame, defs: DataFrame) -> DataFrame:
+    """Merge decoded values ``(meter_id, ts, api_no, csv_code, value)`` of each poll into one
+    wide readings row: ``meter_id``, ``ts`` and one column per catalog measure, in catalog
+    order (NULL when the poll did not read it).  A measure read twice in one poll keeps its
+    largest value.  The column list comes from the 167-row catalog, not from the data."""
+    from meterlytics.operators.select import column_for
+
+    names = [r["csv_code"] for r in defs.select("api_no", "csv_code").orderBy("api_no").collect()]
+    wide = values.groupBy("meter_id", "ts").pivot("csv_code", names).agg(F.max("value"))
+    return wide.select("meter_id", "ts", *[F.col(f"`{n}`").alias(column_for(n)) for n in names])
+
+
+def assemble_register_snapshots(frames: DataFrame, defs: DataFrame) -> DataFrame:
+    """One wide readings row per meter and poll from its integer- and float-layout frames."""
+    values = decode_int_registers(frames, defs).unionByName(decode_float_registers(frames, defs))
+    return assemble_snapshots(values, defs)

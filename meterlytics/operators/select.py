@@ -171,6 +171,27 @@ def derived_units(readings: DataFrame) -> DataFrame:
     )
 
 
+# Columns a device export carries that are identity or status, not measures.
+NON_MEASURES = ("SN", "ACTUAL_TARIFF_(EC)", "PRI_S(EC)_VALUE_(EC)")
+
+
+def normalize_columns(readings: DataFrame, float32: bool = False) -> DataFrame:
+    """Drop identity and status columns, spell every measure as its column name, turn NaN into
+    NULL and, with ``float32``, round values to single precision as a float store would."""
+    out = []
+    for c in readings.columns:
+        if c in NON_MEASURES:
+            continue
+        if c in KEY_COLUMNS or c == "day":
+            out.append(F.col(f"`{c}`"))
+            continue
+        v = clean(F.col(f"`{c}`"))
+        if float32:
+            v = v.cast("float").cast("double")
+        out.append(v.alias(column_for(c)))
+    return readings.select(*out)
+
+
 def power_series(readings: DataFrame, measures: Sequence[str] = ("P1", "P2", "P3")) -> DataFrame:
     """The full-resolution series in time order per meter (NaN returned as NULL)."""
     return readings.select(*KEY_COLUMNS, *[clean(m).alias(m) for m in measures]).orderBy("meter_id", "ts")

@@ -285,6 +285,10 @@ def device_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.device_info_history(read_table(spark, tables_dir, REGISTER_FRAMES))
 
 
+def assemble_register_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.assemble_register_snapshots(read_table(spark, tables_dir, REGISTER_FRAMES), _defs(spark, tables_dir))
+
+
 # XML documents -------------------------------------------------------------------------
 
 

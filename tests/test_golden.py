@@ -295,3 +295,18 @@ def test_types_are_stable(spark):
     out = distributions.pooled_steps(readings_df(spark, rows, ["PSYS"]))
     assert out.schema["lag"].dataType == T.IntegerType()
     assert out.count() == 4 + 3 + 2 + 1
+
+
+def test_assemble_one_poll(spark):
+    frames = frame(spark, 0x00, [0x0003, 0x8C2F]).unionByName(frame(spark, 0x100, [1, 0, 0])).unionByName(frame(spark, 0x1000, [0x4368, 0x8000]))
+    rows = decode.assemble_register_snapshots(frames, catalog(spark)).collect()
+    assert len(rows) == 1
+    assert rows[0]["V1N"] == pytest.approx(232.5) and rows[0]["kWh1_imp"] == pytest.approx(429496729.6)
+
+
+def test_normalize_columns(spark):
+    df = spark.createDataFrame([("M", T0, "X", float("nan"), 1.1)], "meter_id string, ts timestamp, SN string, `kWh SYS_exp` double, P1 double")
+    out = select.normalize_columns(df, float32=True)
+    assert out.columns == ["meter_id", "ts", "kWhSYS_exp", "P1"]
+    row = out.collect()[0]
+    assert row["kWhSYS_exp"] is None and row["P1"] == float(np.float32(1.1))
