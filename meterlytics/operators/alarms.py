@@ -85,7 +85,7 @@ def alarm_counts_daily(coil_frames: DataFrame) -> DataFrame:
 
 def with_index(df: DataFrame, keys: list[str], order: list[Column], keep_width: bool = False) -> DataFrame:
     """Add ``_idx``, the row's 0-based position in its key's whole series."""
-    d = chunked(df, keys, order)
+    d = chunked(df, keys, order, keep_width=keep_width)
     out = attach_index(d, chunk_offsets(d, keys), keys).drop(CHUNK, RANK, COUNT)
     return out if keep_width else out.drop(WIDTH)
 

@@ -2,12 +2,12 @@
 
 All per-day facts come from one aggregation keyed by ``(meter_id, day)``; Spark combines it
 map-side, so a meter with many rows costs no more than many meters.  Day grids (every day
-from a meter's first to its last) are generated from the small daily table and joined back.
+from a meter's first to its last) are filled in on the small daily table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions.columns import MICROS_PER_MINUTE, MICROS_PER_SECOND, clean, day_of, time_of_day_micros
@@ -49,18 +49,42 @@ def daily_facts(readings: DataFrame, minutes: int = 10, extra: dict[str, Column]
 
 def day_grid(daily: DataFrame) -> DataFrame:
     """Every calendar day from each meter's first to its last day in ``daily``."""
-    return (
-        daily.groupBy("meter_id")
-        .agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-        .select("meter_id", F.explode(F.sequence("_first", "_last")).alias("day"))
-    )
+    return densify_days(daily.select("meter_id", "day"))
 
 
 def densify_days(daily: DataFrame, fill: dict[str, Column] | None = None) -> DataFrame:
-    """``daily`` on the full day grid; missing days get NULL, or the ``fill`` values given."""
-    out = day_grid(daily).join(daily, ["meter_id", "day"], "left")
-    if fill:
-        out = out.withColumns({c: F.coalesce(F.col(c), v) for c, v in fill.items()})
+    """``daily`` on the full day grid; missing days get NULL, or the ``fill`` values given.
+
+    Each row also emits the empty days up to the meter's next day with data, found with
+    ``lead`` over the small daily table: no second pass over the readings and no join.
+    """
+    return fill_gaps(daily, ["meter_id"], "day", F.expr("interval 1 day"), fill, is_date=True)
+
+
+def fill_gaps(
+    table: DataFrame, keys: list[str], position: str, step: Column, fill: dict[str, Column] | None = None, is_date: bool = False
+) -> DataFrame:
+    """Rows of ``table`` plus one row for every missing ``position`` (a date or timestamp
+    advancing by ``step``) between consecutive rows of each key; other columns of the added
+    rows are NULL, or the ``fill`` values given.
+
+    The window runs over the aggregated table, whose rows per key are bounded by the time
+    span divided by the step.
+    """
+    w = Window.partitionBy(*keys).orderBy(position)
+    nxt = F.lead(position).over(w)
+    last = F.coalesce(nxt - step, F.col(position))
+    expanded = table.withColumn("_positions", F.sequence(F.col(position), last, step))
+    rows = expanded.select("*", F.posexplode("_positions").alias("_k", "_at")).drop("_positions")
+    values = [c for c in table.columns if c not in (*keys, position)]
+    fill = fill or {}
+    cols = [F.col(k) for k in keys] + [F.col("_at").alias(position)]
+    for c in values:
+        kept = F.when(F.col("_k") == 0, F.col(c))
+        cols.append((F.coalesce(kept, fill[c]) if c in fill else kept).alias(c))
+    out = rows.select(*cols)
+    if is_date:
+        out = out.withColumn(position, F.col(position).cast("date"))
     return out
 
 

@@ -22,6 +22,7 @@ from meterlytics.functions.columns import (
     time_of_day_micros,
 )
 from meterlytics.operators.distributions import value_order
+from meterlytics.operators.quality import fill_gaps
 from meterlytics.operators.select import resolve_range, slice_time
 from meterlytics.operators.sequence import with_lags, with_trailing_mean
 
@@ -49,7 +50,8 @@ def dense_bins(binned: DataFrame, keys: Sequence[str], width_us: int, ranges: Da
     """``binned`` on every bin from each key's first to its last bin (or the given ranges)."""
     keys = list(keys)
     if ranges is None:
-        ranges = binned.groupBy(*keys).agg(F.min("bin_start").alias("_first"), F.max("bin_start").alias("_last"))
+        # Gaps between a key's bins are filled in on the binned table itself.
+        return fill_gaps(binned, keys, "bin_start", _interval(width_us))
     grid = ranges.select(*keys, F.explode(bin_sequence("_first", "_last", width_us)).alias("bin_start"))
     return grid.join(binned, [*keys, "bin_start"], "left")
 

@@ -68,24 +68,30 @@ def with_chunk(
     time_col: str = "ts",
     chunk_us: int | None = None,
     target_rows: int = TARGET_CHUNK_ROWS,
+    keep_width: bool = False,
 ) -> DataFrame:
-    """Add ``_width`` and the chunk number ``_chunk = floor(t / _width)``.
+    """Add the chunk number ``_chunk = floor(t / width)`` (and ``_width`` if asked).
 
     With ``chunk_us`` the width is fixed; otherwise it adapts to each key's density.  A
-    frame that already carries a chunk number keeps it.
+    frame that already carries a chunk number keeps it.  The width is dropped by default so
+    every branch of a plan shuffles the same columns and Spark reuses one exchange.
     """
     if CHUNK in df.columns:
         return df
     if WIDTH in df.columns and chunk_us is None:
         # A width measured on a coarser key still bounds the rows per chunk of a subset.
-        return df.withColumn(CHUNK, F.floor(micros(time_col) / F.col(WIDTH)))
-    widths = None if chunk_us is not None else chunk_widths(df, keys, time_col, target_rows)
-    if widths is None:
-        d = df.withColumn(WIDTH, F.lit(chunk_us or DEFAULT_CHUNK_US).cast("long"))
+        d = df
     else:
-        # At most MAX_WIDTH_KEYS small rows: checked above, so safe to broadcast.
-        d = df.join(F.broadcast(widths), list(keys))
-    return d.withColumn(CHUNK, F.floor(micros(time_col) / F.col(WIDTH)))
+        widths = None if chunk_us is not None else chunk_widths(df, keys, time_col, target_rows)
+        if widths is None:
+            d = df.withColumn(WIDTH, F.lit(chunk_us or DEFAULT_CHUNK_US).cast("long"))
+        else:
+            # At most MAX_WIDTH_KEYS small rows: checked above, so safe to broadcast.
+            d = df.join(F.broadcast(widths), list(keys))
+    # Never NULL, so Spark infers no extra not-null filter for joins on the chunk in some
+    # branches only; identical branches then share one shuffle of the rows.
+    d = d.withColumn(CHUNK, F.coalesce(F.floor(micros(time_col) / F.col(WIDTH)), F.lit(0).cast("long")))
+    return d if keep_width else d.drop(WIDTH)
 
 
 def chunked(
@@ -96,6 +102,7 @@ def chunked(
     chunk_us: int | None = None,
     window_cols: WindowCols | None = None,
     target_rows: int = TARGET_CHUNK_ROWS,
+    keep_width: bool = False,
 ) -> DataFrame:
     """Add the chunk number, the 1-based rank inside the chunk and the chunk's row count.
 
@@ -103,7 +110,7 @@ def chunked(
     ``window_cols`` may add further window expressions over the same chunk window; they are
     computed in the same pass.
     """
-    d = with_chunk(df, keys, time_col, chunk_us, target_rows)
+    d = with_chunk(df, keys, time_col, chunk_us, target_rows, keep_width)
     w = chunk_window(keys, order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {RANK: F.row_number().over(w), COUNT: F.count(F.lit(1)).over(whole)}
@@ -114,7 +121,9 @@ def chunked(
 
 def chunk_offsets(d: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per meter-chunk: its row count and the number of the meter's rows before it."""
-    chunks = d.filter(F.col(RANK) == 1).select(*keys, CHUNK, COUNT)
+    # The chunk's last row, not its first: a filter on row_number() == 1 would make Spark
+    # plan a separate group-limited scan instead of sharing the window's shuffle.
+    chunks = d.filter(F.col(RANK) == F.col(COUNT)).select(*keys, CHUNK, COUNT)
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     return chunks.withColumn(OFFSET, F.coalesce(F.sum(COUNT).over(before), F.lit(0)).cast("long"))
 
