@@ -9,6 +9,7 @@ import tempfile
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -41,6 +42,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
     )
     existing = SparkSession.getActiveSession()
@@ -71,55 +74,43 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            return v
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if x is None else (1, round(x, 6) if isinstance(x, float) else str(x)) for x in row)
-
-
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=_key)
-
-
-def close(a, b, rel=1e-9, abs_=1e-9) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-        except (TypeError, ValueError):
-            return False
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return pd.Timestamp(a) == pd.Timestamp(b)
-    return a == b
+def _canon(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows in a canonical order: sorted on every column (floats rounded for the sort only)."""
+    pdf = pdf.reset_index(drop=True).copy()
+    terms = []
+    for c in pdf.columns:
+        col = pdf[c]
+        if pd.api.types.is_datetime64_any_dtype(col) and getattr(col.dt, "tz", None) is not None:
+            pdf[c] = col.dt.tz_convert(None)
+        quoted = '"' + c.replace('"', '""') + '"'
+        if pd.api.types.is_float_dtype(col):
+            terms.append(f"round(CASE WHEN isnan({quoted}) THEN NULL ELSE {quoted} END, 6) NULLS FIRST")
+        else:
+            terms.append(f"{quoted} NULLS FIRST")
+    con = duckdb.connect()
+    con.register("rows_in", pdf)
+    return con.execute(f"SELECT * FROM rows_in ORDER BY {', '.join(terms)}").fetchdf()
 
 
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rel=1e-9, abs_=1e-9):
-    """Order-insensitive comparison with a float tolerance."""
+    """Order-insensitive comparison with a float tolerance; NULL and NaN count as equal."""
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got), rows_of(want)
-    assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
-    for i, (x, y) in enumerate(zip(g, w)):
-        if not all(close(a, b, rel, abs_) for a, b in zip(x, y)):
-            raise AssertionError(f"row {i} differs:\n got  {x}\n want {y}")
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    g, w = _canon(got), _canon(want)
+    for c in g.columns:
+        a, b = g[c], w[c]
+        numeric = pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b) and not pd.api.types.is_bool_dtype(a)
+        if numeric:
+            x, y = a.to_numpy(dtype=float), b.to_numpy(dtype=float)
+            ok = np.isclose(x, y, rtol=rel, atol=abs_, equal_nan=True)
+        elif pd.api.types.is_datetime64_any_dtype(a) or pd.api.types.is_datetime64_any_dtype(b):
+            ok = (pd.to_datetime(a).to_numpy() == pd.to_datetime(b).to_numpy()) | (a.isna().to_numpy() & b.isna().to_numpy())
+        else:
+            na = a.isna().to_numpy() & b.isna().to_numpy()
+            ok = na | (a.astype(str).to_numpy() == b.astype(str).to_numpy())
+        if not ok.all():
+            i = int(np.argmin(ok))
+            raise AssertionError(f"column {c} differs at row {i}:\n got  {g.iloc[i].tolist()}\n want {w.iloc[i].tolist()}")
 
 
 def spark_rows(df) -> pd.DataFrame:
