@@ -182,3 +182,67 @@ def test_results_do_not_depend_on_partitioning(spark, readings):
     c = quality.duplicate_readings(readings.repartition(3)).toPandas().sort_values("meter_id").reset_index(drop=True)
     d = quality.duplicate_readings(readings).toPandas().sort_values("meter_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(c, d)
+
+
+def parse_by_hand(path: str, content: str):
+    """Split one log file line by line in plain Python, following the stated rules."""
+    import datetime as dt
+    import re
+
+    number = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    skip = {"SN", "Date", "Time", "ACTUAL_TARIFF_(EC)", "PRI_S(EC)_VALUE_(EC)"}
+    if content.startswith("\ufeff"):
+        content = content[1:]
+    lines = content.split("\n")
+    header = [h.strip() for h in lines[0].rstrip("\r").split(";")]
+    name = path.rsplit("/", 1)[-1]
+    m = re.search(r"log_([^_]*)_", name)
+    from_name = m.group(1) if m and m.group(1) else None
+    rows, rejected = [], []
+    for i, raw in enumerate(lines[1:], start=2):
+        line = raw[:-1] if raw.endswith("\r") else raw
+        if line == "":
+            continue
+        fields = [f.strip() for f in line.split(";")]
+        reason = None
+        if i == len(lines):
+            reason = "incomplete"
+        elif len(fields) != len(header):
+            reason = "field_count"
+        else:
+            rec = dict(zip(header, fields))
+            try:
+                d, mo, y = (int(x) for x in rec["Date"].split("/"))
+                hh, mi, ss = (int(x) for x in rec["Time"].split(":"))
+                ts = dt.datetime(y, mo, d, hh, mi, ss)
+            except (KeyError, ValueError):
+                reason = "timestamp"
+        if reason:
+            rejected.append((path, i, reason, line))
+            continue
+        meter = rec["SN"] if "SN" in header else from_name
+        for h, f in zip(header, fields):
+            if h in skip:
+                continue
+            value = float(f) if number.match(f) else None
+            rows.append((path, i, meter, ts, "kWhSYS_exp" if h == "kWh SYS_exp" else h, value))
+    return rows, rejected
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_log_parsing_matches_hand_parser(spark, tables):
+    from meterlytics.sources.logs import parse_log_files, rejected_log_lines
+    from meterlytics.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    logs = read_table(spark, str(data_dir() / tables), "log_files")
+    want_rows, want_rejected = [], []
+    for r in logs.select("path", "content").collect():
+        rows, rejected = parse_by_hand(r["path"], r["content"])
+        want_rows += rows
+        want_rejected += rejected
+    got_rows = [tuple(r) for r in parse_log_files(logs).collect()]
+    key = lambda t: (t[0], t[1], t[4])
+    assert sorted(got_rows, key=key) == sorted(want_rows, key=key)
+    got_rejected = sorted(tuple(r) for r in rejected_log_lines(logs).collect())
+    assert got_rejected == sorted(want_rejected)

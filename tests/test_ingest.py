@@ -26,7 +26,7 @@ T0 = dt.datetime(2025, 1, 2, 3, 4, 5)
 # Made-up log files for the test: a device export with CRLF line ends, a byte-order mark,
 # a cut-off last line, a short line, a repeated header and odd values; and a logger file.
 EXPORT = (
-    "﻿SN;Date;Time;P1;kWh SYS_exp;ACTUAL_TARIFF_(EC)\r\n"
+    "\ufeffSN;Date;Time;P1;kWh SYS_exp;ACTUAL_TARIFF_(EC)\r\n"
     "M1;01/01/2025;00:00:04;1.5;10;01\r\n"
     "M1;1/1/2025;0:0:9; 2.5e1;nan;01\r\n"
     "\r\n"
