@@ -246,3 +246,47 @@ def test_log_parsing_matches_hand_parser(spark, tables):
     assert sorted(got_rows, key=key) == sorted(want_rows, key=key)
     got_rejected = sorted(tuple(r) for r in rejected_log_lines(logs).collect())
     assert got_rejected == sorted(want_rejected)
+
+
+def check_by_hand(payload: str):
+    """Reject reason and parameters of one XML document, read with ElementTree."""
+    import datetime as dt
+    import re
+    import xml.etree.ElementTree as ET
+
+    try:
+        root = ET.fromstring(payload)
+    except ET.ParseError:
+        return "malformed", None, None, []
+    found = {child.tag: (child.text or "").strip() for child in root}
+    if not all(k in found for k in ("sn", "paracnt", "datet")):
+        return "missing_field", None, None, []
+    if found["paracnt"] != "167":
+        return "paracnt", None, None, []
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})", found["datet"])
+    try:
+        d, mo, y, hh, mi, ss = (int(x) for x in m.groups())
+        device_ts = dt.datetime(y, mo, d, hh, mi, ss)
+    except (AttributeError, ValueError):
+        return "datet", None, None, []
+    params = [(int(tag[5:]), text) for tag, text in found.items() if re.fullmatch(r"param\d+", tag) and int(tag[5:]) < 167]
+    return None, found["sn"], device_ts, params
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_xml_checks_match_elementtree(spark, tables):
+    from meterlytics.sources.tables import read_table
+    from meterlytics.sources.xml import parse_xml_snapshots, validate_xml_snapshots
+    from tests.conftest import data_dir
+
+    docs = read_table(spark, str(data_dir() / tables), "xml_snapshots")
+    want_reasons, want_params = [], []
+    for r in docs.collect():
+        reason, serial, device_ts, params = check_by_hand(r["payload"])
+        want_reasons.append((r["meter_id"], r["ts"], reason))
+        want_params += [(r["meter_id"], r["ts"], serial, device_ts, n, text) for n, text in params]
+    got_reasons = [tuple(x) for x in validate_xml_snapshots(docs).collect()]
+    key = lambda t: tuple("" if v is None else str(v) for v in t)
+    assert sorted(got_reasons, key=key) == sorted(want_reasons, key=key)
+    got_params = [tuple(x) for x in parse_xml_snapshots(docs).collect()]
+    assert sorted(got_params, key=key) == sorted(want_params, key=key)
