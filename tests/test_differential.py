@@ -290,3 +290,21 @@ def test_xml_checks_match_elementtree(spark, tables):
     assert sorted(got_reasons, key=key) == sorted(want_reasons, key=key)
     got_params = [tuple(x) for x in parse_xml_snapshots(docs).collect()]
     assert sorted(got_params, key=key) == sorted(want_params, key=key)
+
+
+def test_throttle_hold_matches_loop(spark, readings, series):
+    got = throttle_hold(readings, 5.0).toPandas()
+    want = []
+    for meter, grp in series.groupby("meter_id", sort=False):
+        last_t, last_v = None, None
+        for ts, x in zip(grp["ts"], grp["x"]):
+            t = ts.value // 1000
+            if last_t is None or (t >= last_t + 5_000_000 and t != last_t):
+                last_t, last_v = t, x
+            want.append((meter, t, last_t, None if pd.isna(last_v) else float(last_v)))
+    rows = [
+        (m, t.value // 1000, a.value // 1000, None if pd.isna(v) else float(v))
+        for m, t, a, v in zip(got["meter_id"], got["ts"], got["accepted_ts"], got["PSYS_held"])
+    ]
+    key = lambda r: (r[0], r[1], r[2], -1e300 if r[3] is None else r[3])
+    assert sorted(rows, key=key) == sorted(want, key=key)
