@@ -31,16 +31,6 @@ from meterlytics.operators.distributions import value_order
 
 KEYS = ["meter_id"]
 
-_CPLX = T.StructType(
-    [
-        T.StructField("meter_id", T.StringType()),
-        T.StructField("k", T.LongType()),
-        T.StructField("re", T.DoubleType()),
-        T.StructField("im", T.DoubleType()),
-    ]
-)
-
-
 def _series(readings: DataFrame, measure: str) -> DataFrame:
     """Counted values of each meter in order with their position ``n`` and the length ``N``."""
     vals = readings.select("meter_id", "ts", clean(measure).alias("x")).filter(F.col("x").isNotNull())
@@ -69,11 +59,12 @@ def _chirp_phase(m: str, n_col: str = "length") -> F.Column:
     return F.lit(math.pi) * red / F.col(n_col).cast("double")
 
 
-def _fft_step(rows: DataFrame, group: str, pos: str, length: str, out_index, twiddle: bool) -> DataFrame:
+def _fft_step(rows: DataFrame, group: str, pos: str, length: str, twiddle: bool) -> DataFrame:
     """FFT of length ``length`` over values grouped by ``(meter_id, group)`` at position ``pos``.
 
-    Input columns: meter_id, group, pos, re, im, and the size columns.  Output: meter_id,
-    ``out_index`` columns (computed from the group and the frequency ``f``), re, im.
+    Input columns: meter_id, the group and position columns, re, im and the size columns.
+    Output: meter_id, ``g`` (the group), ``f`` (the frequency within the group), re, im;
+    with ``twiddle`` each output is multiplied by ``exp(-2 pi i g f / M)``.
     """
     schema = T.StructType(
         [
@@ -118,11 +109,11 @@ def distributed_fft(values: DataFrame, sizes: DataFrame) -> DataFrame:
         F.pmod(F.col("k"), F.col("len2")).alias("m2"),
         F.floor(F.col("k") / F.col("len2")).cast("long").alias("m1"),
     )
-    z = _fft_step(step1, "m2", "m1", "len1", None, twiddle=True)
+    z = _fft_step(step1, "m2", "m1", "len1", twiddle=True)
     # z: g = m2, f = k1.  Second pass groups by k1 and transforms over m2.
     z = z.join(sizes.select("meter_id", "fft_len", "len1", "len2"), "meter_id")
     step2 = z.select("meter_id", "fft_len", "len1", "len2", "re", "im", F.col("f").alias("k1"), F.col("g").alias("m2"))
-    y = _fft_step(step2, "k1", "m2", "len2", None, twiddle=False)
+    y = _fft_step(step2, "k1", "m2", "len2", twiddle=False)
     # y: g = k1, f = k2; k = k1 + M1 * k2.
     y = y.join(sizes.select("meter_id", "len1"), "meter_id")
     return y.select("meter_id", (F.col("g") + F.col("len1") * F.col("f")).alias("k"), "re", "im")

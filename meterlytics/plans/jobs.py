@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlytics.operators import alarms, decode, distributions, energy, formatting, quality, select
 from meterlytics.operators import resample as binning
+from meterlytics.operators import smoothing, spectral, throttle
+from meterlytics.plans.ingest import unseen_files
 from meterlytics.sources import logs, xml
 from meterlytics.sources.tables import (
     COIL_FRAMES,
@@ -312,8 +314,6 @@ def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseen_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterlytics.plans.ingest import unseen_files
-
     return unseen_files(read_table(spark, tables_dir, LOG_FILES), read_table(spark, tables_dir, INGEST_LEDGER))
 
 
@@ -321,30 +321,20 @@ def unseen_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ewma(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterlytics.operators.smoothing import ewma as run
-
-    return run(_readings(spark, tables_dir), "PSYS", span=20.0)
+    return smoothing.ewma(_readings(spark, tables_dir), "PSYS", span=20.0)
 
 
 def throttle_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterlytics.operators.throttle import throttle_snapshots as run
-
-    return run(_readings(spark, tables_dir), min_interval=5.0)
+    return throttle.throttle_snapshots(_readings(spark, tables_dir), min_interval=5.0)
 
 
 def throttle_hold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterlytics.operators.throttle import throttle_hold as run
-
-    return run(_readings(spark, tables_dir), min_interval=5.0)
+    return throttle.throttle_hold(_readings(spark, tables_dir), min_interval=5.0)
 
 
 def power_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterlytics.operators.spectral import power_spectrum as run
-
-    return run(_readings(spark, tables_dir), "PSYS", spacing=5.0)
+    return spectral.power_spectrum(_readings(spark, tables_dir), "PSYS", spacing=5.0)
 
 
 def spectrogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterlytics.operators.spectral import spectrogram as run
-
-    return run(_readings(spark, tables_dir), "PSYS", nfft=1024, fs=12.0, overlap=128)
+    return spectral.spectrogram(_readings(spark, tables_dir), "PSYS", nfft=1024, fs=12.0, overlap=128)

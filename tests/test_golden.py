@@ -1,4 +1,7 @@
-"""Worked examples: small inputs built here, with the values the operators must give."""
+"""Worked examples: small inputs built here, with the values the operators must give.
+
+Every frame, document and reading below is made up for the test.
+"""
 
 from __future__ import annotations
 
