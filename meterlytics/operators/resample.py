@@ -203,3 +203,50 @@ def rolling_mean(readings: DataFrame, measure: str = "PSYS", rows: int = 60) ->
     out = with_trailing_mean(base, ["meter_id"], value_order(measure), measure, rows, "rolling_mean")
     return out.select("meter_id", "ts", measure, "rolling_mean")
 
+
+
+# Statistics ``resample_measures`` can compute, by name: ``add`` is the sum, ``var`` the
+# sample variance, ``ohlc`` the first, highest, lowest and last value of the bin.
+STATISTICS = ("min", "max", "median", "mean", "add", "prod", "var", "ohlc")
+
+
+def resample_measures(
+    readings: DataFrame, measures: Sequence[str], width: str = "5 minutes", how: Sequence[str] = ("mean",)
+) -> DataFrame:
+    """Tumbling-bin statistics of several measures in one pass.
+
+    Columns are ``<measure>_<stat>`` (``ohlc`` gives ``_open``, ``_high``, ``_low`` and
+    ``_close``); every bin from each meter's first to its last bin with a row is present.
+    """
+    unknown = [h for h in how if h not in STATISTICS]
+    if unknown:
+        raise ValueError(f"unknown statistics {unknown}")
+    w = day_bin_micros(width)
+    aggs = []
+    for m in measures:
+        v = clean(m)
+        order = F.when(v.isNotNull(), F.struct(F.col("ts"), v))
+        for h in how:
+            if h == "min":
+                aggs.append(F.min(v).alias(f"{m}_min"))
+            elif h == "max":
+                aggs.append(F.max(v).alias(f"{m}_max"))
+            elif h == "median":
+                aggs.append(F.median(v).alias(f"{m}_median"))
+            elif h == "mean":
+                aggs.append(F.avg(v).alias(f"{m}_mean"))
+            elif h == "add":
+                aggs.append(F.sum(v).alias(f"{m}_add"))
+            elif h == "prod":
+                aggs.append(F.when(F.count(v) > 0, F.product(v)).alias(f"{m}_prod"))
+            elif h == "var":
+                aggs.append(F.var_samp(v).alias(f"{m}_var"))
+            else:
+                aggs += [
+                    F.min_by(v, order).alias(f"{m}_open"),
+                    F.max(v).alias(f"{m}_high"),
+                    F.min(v).alias(f"{m}_low"),
+                    F.max_by(v, order).alias(f"{m}_close"),
+                ]
+    binned = readings.groupBy("meter_id", bin_start("ts", w).alias("bin_start")).agg(*aggs)
+    return dense_bins(binned, ["meter_id"], w)

@@ -313,3 +313,18 @@ def test_normalize_columns(spark):
     assert out.columns == ["meter_id", "ts", "kWhSYS_exp", "P1"]
     row = out.collect()[0]
     assert row["kWhSYS_exp"] is None and row["P1"] == float(np.float32(1.1))
+
+
+def test_resample_measures_statistics(spark):
+    day = dt.datetime(2025, 4, 8)
+    rows = [("M", day + dt.timedelta(minutes=m), v) for m, v in [(0, 2.0), (1, 3.0), (2, None), (3, 4.0), (11, 5.0)]]
+    df = readings_df(spark, rows, ["P1"])
+    out = resample.resample_measures(df, ["P1"], "5 minutes", ["min", "add", "prod", "var", "ohlc", "median"]).orderBy("bin_start").collect()
+    assert [r["bin_start"] for r in out] == [day, day + dt.timedelta(minutes=5), day + dt.timedelta(minutes=10)]
+    first = out[0]
+    assert (first["P1_min"], first["P1_add"], first["P1_prod"], first["P1_median"]) == (2.0, 9.0, 24.0, 3.0)
+    assert first["P1_var"] == pytest.approx(1.0)
+    assert (first["P1_open"], first["P1_high"], first["P1_low"], first["P1_close"]) == (2.0, 4.0, 2.0, 4.0)
+    assert out[1]["P1_add"] is None and out[1]["P1_prod"] is None
+    with pytest.raises(ValueError):
+        resample.resample_measures(df, ["P1"], how=["ohlcv"])
