@@ -308,3 +308,33 @@ def test_throttle_hold_matches_loop(spark, readings, series):
     ]
     key = lambda r: (r[0], r[1], r[2], -1e300 if r[3] is None else r[3])
     assert sorted(rows, key=key) == sorted(want, key=key)
+
+
+def _fixed3_ok(text: str, x) -> bool:
+    """``text`` is ``x`` with three decimals; at an exact tie either neighbour is right."""
+    if x is None or (isinstance(x, float) and np.isnan(x)):
+        return text == ""
+    if text == f"{x:.3f}":
+        return True
+    scaled = abs(x) * 1000
+    tie = abs(scaled - np.floor(scaled) - 0.5) < 1e-6
+    return tie and abs(float(text) - x) <= 0.0005 + 1e-9
+
+
+def test_log_lines_match_python_formatting(spark, readings):
+    from meterlytics.functions.columns import clean
+    from meterlytics.operators.formatting import csv_line, plain_line
+
+    cols = [clean(m) for m in ("P1", "P2", "P3")]
+    rows = readings.select(
+        "ts", *[c.alias(m) for c, m in zip(cols, ("P1", "P2", "P3"))],
+        csv_line(F.col("ts"), cols).alias("csv"), plain_line(F.col("ts"), cols).alias("plain"),
+    ).toPandas()
+    for _, r in rows.iterrows():
+        vals = [None if pd.isna(r[m]) else float(r[m]) for m in ("P1", "P2", "P3")]
+        parts = r["csv"].split(";")
+        assert parts[:2] == [r["ts"].strftime("%d/%m/%Y"), r["ts"].strftime("%H:%M:%S")]
+        assert all(_fixed3_ok(t, v) for t, v in zip(parts[2:], vals)), (r["csv"], vals)
+        fields = r["plain"].split(" ")
+        assert fields[0] == r["ts"].strftime("%Y-%m-%dT%H:%M:%S")
+        assert all(t == "nan" if v is None else _fixed3_ok(t, v) for t, v in zip(fields[1:], vals)), (r["plain"], vals)
