@@ -9,7 +9,7 @@ per vector component, so a score takes time linear in the number of features.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -164,23 +164,31 @@ def train(docs: DataFrame, labels: DataFrame, metadata: list[str], max_rows: int
     return Machine(m["bias"], weights, np.frombuffer(m["vectors"], np.float32).reshape(len(weights), -1))
 
 
-def score(docs: DataFrame, machine: Machine, metadata: list[str], keep: Callable[[DataFrame], list[str]] = lambda d: ["doc_id"]) -> DataFrame:
-    """The columns that ``keep`` names, and ``score`` from 0 to 1, for every row of ``docs``.
+def score(docs: DataFrame, machine: Machine, metadata: list[str]) -> DataFrame:
+    """``doc_id`` and ``score``, from 0 to 1, for every row of ``docs``.
 
     NULL and empty texts are scored from their statistics. Repeated rows get equal scores.
     """
-    kept = keep(docs)
     names = [f"_m{i}" for i in range(len(metadata))]
-    rows = _inputs(docs, metadata, *(F.col(c).alias(f"_k{i}") for i, c in enumerate(kept)))
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
             result = shared.value.scores(features_of(texts, _bins(part, names)))
-            yield pa.RecordBatch.from_arrays([*(part.column(f"_k{i}") for i in range(len(kept))), pa.array(result.astype(float))], names=[*(f"_k{i}" for i in range(len(kept))), "score"])
+            yield pa.RecordBatch.from_arrays([part.column("_id"), pa.array(result.astype(float))], names=["doc_id", "score"])
 
-    schema = ", ".join([*(f"_k{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(kept)), "score double"])
-    return rows.mapInArrow(run, schema).toDF(*kept, "score")
+    return _inputs(docs, metadata, F.col("doc_id").alias("_id")).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, machine: Machine, metadata: list[str], least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose score is ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(machine)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in slices(batches, "text"):
+            yield part.filter(pa.array(shared.value.scores(features_of(texts, _bins(part, metadata))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
