@@ -25,7 +25,7 @@ from meterlytics.sources.tables import table_path
 
 GRAM = 5
 #: Words of a reference that share an automaton, and windows that one task reads against it.
-BLOCK, READERS = 1 << 15, 200_000
+BLOCK, READERS = 1 << 15, 25_000
 
 
 class Automaton:
