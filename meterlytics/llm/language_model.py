@@ -23,6 +23,8 @@ from meterlytics.sources.tables import table_path
 #: Stands for the end of a document among word fingerprints.
 END = np.uint64(0x656E64)
 SPELLINGS = 64
+#: Weights that are averaged together.
+PART = 1 << 13
 
 
 class Counts(NamedTuple):
@@ -145,19 +147,22 @@ def learn(docs: DataFrame, counts: Counts, size: int, classes: int, rounds: int,
                     step()
             step()
             if read:
-                moved = [(a - b) * read for a, b in zip(net, before, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(moved))), pa.array([read] * len(moved)), pa.array([a.astype(np.float64).tobytes() for a in moved], pa.binary())], names=["part", "n", "moved"])
+                moved = np.concatenate([(a - b).ravel() for a, b in zip(net, before, strict=True)])
+                moved = [moved[i : i + PART].tobytes() for i in range(0, len(moved), PART)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(moved))), pa.array([read] * len(moved)), pa.array(moved, pa.binary())], names=["part", "n", "moved"])
 
         def total(rows: pa.Table) -> pa.Table:
-            moved = sum(np.frombuffer(b.as_py()) for b in rows.column("moved"))
-            n = sum(rows.column("n").to_pylist())
-            return pa.table({"part": rows.column("part").slice(0, 1), "moved": pa.array([(moved / n).astype(np.float32).tobytes()], pa.binary())})
+            n = rows.column("n").to_numpy()
+            moved = np.stack([np.frombuffer(b.as_py(), np.float32) for b in rows.column("moved")])
+            return pa.table({"part": rows.column("part").slice(0, 1), "moved": pa.array([(n / n.sum() @ moved).astype(np.float32).tobytes()], pa.binary())})
 
         at = F.pmod(F.xxhash64("_id"), F.lit(1_000_000))
         chosen = docs.filter((at >= number * parts) & (at < (number + 1) * parts))
         moved = chosen.repartition(workers, F.xxhash64("_id", F.lit(1))).sortWithinPartitions("_id").select("text").mapInArrow(run, "part long, n long, moved binary")
-        found = {r["part"]: np.frombuffer(r["moved"], np.float32) for r in moved.groupBy("part").applyInArrow(total, "part long, moved binary").collect()}
-        net = Network(*(a + found[k].reshape(a.shape) if k in found else a for k, a in enumerate(net)))
+        found = sorted(moved.groupBy("part").applyInArrow(total, "part long, moved binary").collect())
+        if found:
+            step = np.split(np.frombuffer(b"".join(r["moved"] for r in found), np.float32), np.cumsum([a.size for a in net])[:-1])
+            net = Network(*(a + b.reshape(a.shape) for a, b in zip(net, step, strict=True)))
         shared.unpersist()
     return net, vocabulary
 
