@@ -159,7 +159,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: list[str], max_rows: int
         yield pd.DataFrame({"bias": [m.bias], "weights": [m.weights.tobytes()], "vectors": [m.vectors.tobytes()]})
 
     encoded = rows.mapInArrow(encode, "label int, slots binary, values binary")
-    m = encoded.coalesce(1).mapInPandas(learn, "bias double, weights binary, vectors binary").first()
+    m = encoded.repartition(1).mapInPandas(learn, "bias double, weights binary, vectors binary").first()
     weights = np.frombuffer(m["weights"], np.float32)
     return Machine(m["bias"], weights, np.frombuffer(m["vectors"], np.float32).reshape(len(weights), -1))
 
