@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.llm.components import connected_components
-from meterlytics.llm.words import Texts, joined, mixed, room, slices, windows, words_of
+from meterlytics.llm.words import SLICE_BYTES, Texts, joined, mixed, room, slices, texts_of, windows, words_of
 from meterlytics.session import new_work_dir
 from meterlytics.sources.tables import table_path
 
@@ -72,7 +73,7 @@ def _signatures(rows: DataFrame, n: int, runs: int) -> DataFrame:
     return rows.mapInArrow(run, f"_id {rows.schema['_id'].dataType.simpleString()}, code long, paths array<long>")
 
 
-def _buckets(classes: DataFrame, runs: int, most: int) -> DataFrame:
+def _buckets(classes: DataFrame, runs: int, most: int, folder: str) -> DataFrame:
     """Where each class is compared: ``_id``, ``run``, ``key`` and ``size`` of buckets with two classes or more."""
     live = classes.select("_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.slice("paths", r * LEVELS + 1, LEVELS))).alias("run", "path"))
     found = []
@@ -80,8 +81,9 @@ def _buckets(classes: DataFrame, runs: int, most: int) -> DataFrame:
         live = live.withColumn("key", F.col("path")[level])
         sizes = live.groupBy(F.col("run").alias("_run"), F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         sized = live.join(sizes, (F.col("run") == F.col("_run")) & (F.col("key") == F.col("_key"))).drop("_run", "_key")
-        last = level == LEVELS - 1
-        found.append((sized if last else sized.filter(F.col("size") <= most)).select("_id", "run", "key", "size"))
+        sized.write.parquet(f"{folder}/{level}")
+        sized = classes.sparkSession.read.parquet(f"{folder}/{level}")
+        found.append((sized if level == LEVELS - 1 else sized.filter(F.col("size") <= most)).select("_id", "run", "key", "size"))
         live = sized.filter(F.col("size") > most).select("_id", "run", "path")
     return found[0].union(found[1]).union(found[2])
 
@@ -103,11 +105,10 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _compare(runs: int, threshold: float):
+def _compare(n: int, threshold: float):
     """Links inside each sorted group of rows; every pair counts in the first run that brings it together."""
 
-    def group(rows: pa.Table) -> list[tuple[int, int, int]]:
-        sets = [np.frombuffer(b, np.uint64) for b in rows.column("grams").to_pylist()]
+    def group(rows: pa.Table, sets: list[np.ndarray]) -> list[tuple[int, int, int]]:
         size = np.array([len(s) for s in sets])
         both = overlaps(sets)
         linked = both >= threshold * (size[:, None] + size - both) - 1e-9
@@ -133,11 +134,17 @@ def _compare(runs: int, threshold: float):
         names = ["run", "key", "low", "high"]
 
         def emit(table: pa.Table) -> pa.RecordBatch:
-            keys = np.stack([table.column(n).to_numpy() for n in names])
+            keys = np.stack([table.column(c).to_numpy() for c in names])
             cuts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0))).tolist()
+            sizes = pc.binary_length(table.column("text")).to_numpy()
             out: list[tuple[int, int, int]] = []
+            sets: list[np.ndarray] = []
+            made = 0
             for i, j in zip(cuts, [*cuts[1:], table.num_rows], strict=True):
-                out += [(i + a, i + b, w) for a, b, w in group(table.slice(i, j - i))]
+                if j > made:  # the sets of this group and of those after it that fit into a slice
+                    to = max(j, made + int(np.searchsorted(np.cumsum(sizes[made:]), SLICE_BYTES)))
+                    sets, at, made = ngram_sets(texts_of(table.column("text").slice(i, to - i)), n), i, to
+                out += [(i + a, i + b, w) for a, b, w in group(table.slice(i, j - i), sets[i - at : j - at])]
             ids = table.column("_id").combine_chunks()
             node, root, links = (np.array(x, dtype=np.int64) for x in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 3
             return pa.RecordBatch.from_arrays([ids.take(pa.array(node)), ids.take(pa.array(root)), pa.array(links)], names=["a", "b", "links"])
@@ -148,7 +155,7 @@ def _compare(runs: int, threshold: float):
             held = table if held is None else pa.concat_tables([held, table])
             if not held.num_rows:
                 continue
-            keys = np.stack([held.column(n).to_numpy() for n in names])
+            keys = np.stack([held.column(c).to_numpy() for c in names])
             start = int(np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))[-1])
             if start:  # the last group may go on in the next batch
                 yield emit(held.slice(0, start))
@@ -181,8 +188,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, miss:
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    _buckets(classes.filter(F.col("paths")[0] != 0), runs, most).write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
+    buckets = _buckets(classes.filter(F.col("paths")[0] != 0), runs, most, f"{folder}/buckets")
     # The final keys of a class by run tell whether two classes have met before.
     final = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.try_element_at(F.col("_by"), r))
     keys = buckets.groupBy(F.col("_id").alias("_of")).agg(F.map_from_entries(F.collect_list(F.struct("run", "key"))).alias("_by")).select("_of", final.alias("keys"))
@@ -194,18 +200,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, miss:
     asked = where.groupBy(F.col("_id").alias("_of")).agg(F.first("keys").alias("keys"), F.collect_list(F.struct("run", "key", "size")).alias("in"))
     asked = asked.join(classes.select(F.col("_id").alias("_class"), "copies"), F.col("_of") == F.col("_class")).drop("_class")
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("_id", "keys", "in", "copies")), pa.array([s.tobytes() for s in ngram_sets(texts, n)], pa.binary())], names=["_id", "keys", "in", "copies", "grams"])
-
-    first_rows = rows.join(asked, F.col("_id") == F.col("_of")).drop("_of")
-    sets = first_rows.mapInArrow(grams, f"_id {kind}, keys array<long>, `in` array<struct<run:int,key:long,size:long>>, copies long, grams binary")
-    placed = sets.select("_id", "keys", "copies", "grams", F.explode("in").alias("at")).select("*", "at.*").drop("at", "in")
+    asked_rows = rows.join(asked, F.col("_id") == F.col("_of")).drop("_of")
+    placed = asked_rows.select("_id", "keys", "copies", "text", F.explode("in").alias("at")).select("*", "at.*").drop("at")
     count = F.ceil(F.col("size") / most).cast("int")
     placed = placed.withColumn("block", F.when(F.col("size") <= most, 0).otherwise(F.pmod(F.hash("_id", "run"), count)))
     placed = placed.withColumn("_other", F.explode(F.when(F.col("size") <= most, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), count - 1))))
     placed = placed.withColumn("low", F.least("block", "_other")).withColumn("high", F.greatest("block", "_other")).drop("_other", "size")
-    compared = placed.repartition("run", "key", "low", "high").sortWithinPartitions("run", "key", "low", "high").mapInArrow(_compare(runs, threshold), f"a {kind}, b {kind}, links long")
+    compared = placed.repartition("run", "key", "low", "high").sortWithinPartitions("run", "key", "low", "high").mapInArrow(_compare(n, threshold), f"a {kind}, b {kind}, links long")
     compared.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
