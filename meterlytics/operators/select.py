@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlytics.functions.columns import MICROS_PER_SECOND, clean, day_of, time_of_day_micros
+from meterlytics.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, clean, day_of, time_of_day_micros
 from meterlytics.sources.tables import KEY_COLUMNS, measure_columns
 
 # The catalog spells one counter with a space; the stored column drops it.
@@ -90,9 +90,9 @@ def slice_time(readings: DataFrame, start: str | dt.date, end: str | dt.date | N
     """
     first = _as_date(start)
     last = _as_date(end) if end is not None else first
-    lo = dt.datetime.combine(first, dt.time())
-    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    cond = (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))
+    # Not Python datetimes: those are shifted by the time zone of the machine that plans the query.
+    lo, hi = (F.timestamp_micros(F.lit((d - dt.date(1970, 1, 1)).days * MICROS_PER_DAY)) for d in (first, last + dt.timedelta(days=1)))
+    cond = (F.col("ts") >= lo) & (F.col("ts") < hi)
     if "day" in readings.columns:
         cond = cond & (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last))
     return readings.filter(cond)

@@ -29,13 +29,9 @@ IDX = "_idx"
 HALO = "_halo"
 J = "_j"
 
-DEFAULT_CHUNK_US = MICROS_PER_HOUR
 WIDTH = "_width"
 # Rows a chunk should hold when widths adapt to each meter's density.
 TARGET_CHUNK_ROWS = 50_000
-# The per-meter width table is broadcast only up to this many keys; beyond it the fixed
-# default width is used, so nothing unbounded is ever broadcast.
-MAX_WIDTH_KEYS = 500_000
 MIN_CHUNK_US = 60 * 1_000_000
 
 WindowCols = Callable[[Window], dict[str, Column]]
@@ -45,21 +41,18 @@ def chunk_window(keys: Sequence[str], order: Sequence[Column]):
     return Window.partitionBy(*keys, CHUNK).orderBy(*order)
 
 
-def chunk_widths(df: DataFrame, keys: Sequence[str], time_col: str = "ts", target_rows: int = TARGET_CHUNK_ROWS) -> DataFrame | None:
+def chunk_widths(df: DataFrame, keys: Sequence[str], time_col: str = "ts", target_rows: int = TARGET_CHUNK_ROWS) -> DataFrame:
     """Per key, a chunk width in microseconds (a power of two) that gives about
-    ``target_rows`` rows per chunk at the key's average density.
+    ``target_rows`` rows per chunk where the key's rows are.
 
-    Returns None when there are more than ``MAX_WIDTH_KEYS`` keys: the table would then be
-    too large to broadcast, and joining it any other way would shuffle by meter alone.
+    Density is counted in hours that hold rows, each weighted by its rows, so a stray timestamp
+    years away or a long outage doesn't widen the chunks.
     """
-    t = micros(time_col)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), (F.max(t) - F.min(t) + 1).alias("_span"))
-    raw = F.greatest(F.lit(float(MIN_CHUNK_US)), F.col("_span").cast("double") * F.lit(float(target_rows)) / F.col("_rows"))
-    widths = stats.select(*keys, F.pow(F.lit(2.0), F.ceil(F.log2(raw))).cast("long").alias(WIDTH)).cache()
-    if widths.count() > MAX_WIDTH_KEYS:
-        widths.unpersist()
-        return None
-    return widths
+    hour = F.floor(micros(time_col) / F.lit(MICROS_PER_HOUR))
+    hours = df.groupBy(*keys, hour.alias("_hour")).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
+    density = F.sum(F.col("_rows") * F.col("_rows")) / F.sum("_rows")
+    raw = F.greatest(F.lit(float(MIN_CHUNK_US)), F.lit(float(MICROS_PER_HOUR * max(target_rows, 1))) / density)
+    return hours.groupBy(*keys).agg(F.pow(F.lit(2.0), F.ceil(F.log2(raw))).cast("long").alias(WIDTH))
 
 
 def with_chunk(
@@ -81,13 +74,11 @@ def with_chunk(
     if WIDTH in df.columns and chunk_us is None:
         # A width measured on a coarser key still bounds the rows per chunk of a subset.
         d = df
+    elif chunk_us is not None:
+        d = df.withColumn(WIDTH, F.lit(chunk_us).cast("long"))
     else:
-        widths = None if chunk_us is not None else chunk_widths(df, keys, time_col, target_rows)
-        if widths is None:
-            d = df.withColumn(WIDTH, F.lit(chunk_us or DEFAULT_CHUNK_US).cast("long"))
-        else:
-            # At most MAX_WIDTH_KEYS small rows: checked above, so safe to broadcast.
-            d = df.join(F.broadcast(widths), list(keys))
+        # One small row per key; Spark broadcasts it while its size allows.
+        d = df.join(chunk_widths(df, keys, time_col, target_rows), list(keys))
     # Never NULL, so Spark infers no extra not-null filter for joins on the chunk in some
     # branches only; identical branches then share one shuffle of the rows.
     d = d.withColumn(CHUNK, F.coalesce(F.floor(micros(time_col) / F.col(WIDTH)), F.lit(0).cast("long")))

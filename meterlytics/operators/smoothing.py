@@ -2,27 +2,22 @@
 
 The adjusted EWMA at row ``i`` is ``sum r^j x[i-j] / sum r^j`` over earlier rows with a value,
 ``r = 1 - 2 / (span + 1)``; a missing value adds no weight but still ages older ones.
-Weights fall below ``r^D`` after ``D`` rows, so a row's value is fixed, to double precision,
-by the ``D`` rows before it (``D = 45 / -ln r``).  Each time chunk is computed in one pandas
-call over its own rows plus the ``D`` rows before it, sent along from the chunk tails.
-Where the ``D`` rows before a row hold no value at all (a long run of NULLs), the EWMA is
-unchanged since the last value, so it is carried forward from there.
+Each time chunk is computed from its own rows in one pandas call. What earlier chunks add is
+their mean with a weight that shrinks with every row since, so one small state per chunk is
+carried on, and the result is exact whatever lies between two values.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterlytics.functions.columns import clean
 from meterlytics.functions.shipping import send_with_tasks
 from meterlytics.operators.distributions import value_order
-from meterlytics.operators.sequence import CHUNK, J, RANK, chunk_offsets, chunked, halo_rows, with_forward_fill
+from meterlytics.operators.sequence import CHUNK, COUNT, RANK, TARGET_CHUNK_ROWS, chunked
 
 BLOCK = 256
 
@@ -54,73 +49,50 @@ def ewma_weights(x: np.ndarray, valid: np.ndarray, r: float) -> tuple[np.ndarray
     return s_out, w_out
 
 
-def ewma_depth(span: float) -> int:
-    r = 1.0 - 2.0 / (span + 1.0)
-    if r <= 0.0:
-        return 0
-    return int(math.ceil(45.0 / -math.log(r)))
-
-
-def ewma(readings: DataFrame, measure: str = "PSYS", span: float = 20.0) -> DataFrame:
+def ewma(readings: DataFrame, measure: str = "PSYS", span: float = 20.0, target_rows: int = TARGET_CHUNK_ROWS) -> DataFrame:
     """Adjusted EWMA per meter in time order (ties by value, NULL first); NULL until the
     meter's first value."""
     if span < 1:
         raise ValueError("span must be at least 1")
     r = 1.0 - 2.0 / (span + 1.0)
-    depth = ewma_depth(span)
-    keys = ["meter_id"]
     base = readings.select("meter_id", "ts", clean(measure).alias("x"))
-    d = chunked(base, keys, value_order("x"))
-    rows = d.select("meter_id", CHUNK, RANK, "ts", "x")
-    if depth:
-        halo = halo_rows(d, chunk_offsets(d, keys), keys, ["x"], depth).select(
-            *[F.col(c).alias(c) for c in ("meter_id", CHUNK, J, "x")]
-        )
-    else:
-        halo = rows.limit(0).select("meter_id", CHUNK, F.lit(0).alias(J), "x")
-    out_schema = T.StructType(
-        [
-            T.StructField("meter_id", T.StringType()),
-            T.StructField("ts", T.TimestampType()),
-            T.StructField(CHUNK, T.LongType()),
-            T.StructField(RANK, T.IntegerType()),
-            T.StructField(measure, T.DoubleType()),
-            T.StructField("_raw", T.DoubleType()),
-        ]
-    )
+    rows = chunked(base, ["meter_id"], value_order("x"), target_rows=target_rows).select("meter_id", CHUNK, RANK, COUNT, "ts", "x")
+    state = "_mean double, _weight double, _last long"
 
-    def per_chunk(chunk: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+    def per_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+        """Mean of the chunk's own values up to each row, with the weight at the last of them."""
         chunk = chunk.sort_values(RANK)
-        before = before.sort_values(J, ascending=False)
-        x = np.concatenate([before["x"].to_numpy(dtype=float, na_value=np.nan), chunk["x"].to_numpy(dtype=float, na_value=np.nan)])
+        x = chunk["x"].to_numpy(dtype=float, na_value=np.nan)
         valid = ~np.isnan(x)
-        if r == 0.0:
-            raw = np.where(valid, x, np.nan)
-        else:
-            s, w = ewma_weights(x, valid, r)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                raw = np.where(w > 0, s / w, np.nan)
-        tail = raw[len(before):]
-        return pd.DataFrame(
-            {
-                "meter_id": chunk["meter_id"].to_numpy(),
-                "ts": chunk["ts"].to_numpy(),
-                CHUNK: chunk[CHUNK].to_numpy(),
-                RANK: chunk[RANK].to_numpy(),
-                measure: chunk["x"].to_numpy(),
-                "_raw": tail,
-            }
-        )
-
-    raw = (
-        rows.groupBy("meter_id", CHUNK)
-        .cogroup(halo.groupBy("meter_id", CHUNK))
-        .applyInPandas(per_chunk, out_schema)
-        .withColumn("_raw", F.nanvl("_raw", F.lit(None).cast("double")))
-    )
-    # Same chunks as above: the fill reuses the chunk number instead of measuring again.
-    filled = with_forward_fill(raw, keys, [F.col("ts"), F.col(measure).asc_nulls_first(), F.col(RANK)], {"ewma": "_raw"})
-    return filled.select("meter_id", "ts", measure, "ewma")
+        s, w = ewma_weights(x, valid, r) if r > 0 else (np.where(valid, x, 0.0), valid.astype(float))
+        last = np.maximum.accumulate(np.where(valid, np.arange(len(x)), -1))
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = np.where(last >= 0, (s / w)[last], np.nan)
+        return chunk.assign(_mean=mean, _weight=np.where(last >= 0, w[last], 0.0), _last=last + 1)
+
+    def carry(chunks: pd.DataFrame) -> pd.DataFrame:
+        """The state before each chunk of a meter; one row per chunk."""
+        chunks = chunks.sort_values(CHUNK)
+        mean, weight, found = np.nan, 0.0, []
+        for own, w, last, n in zip(chunks["_mean"], chunks["_weight"], chunks["_last"], chunks[COUNT], strict=True):
+            found.append((mean, weight))
+            if last > 0:
+                before = weight * r**last
+                mean = own if before == 0 else (own * w + mean * before) / (w + before)
+                weight = w + before
+                weight *= r ** (n - last)
+            else:
+                weight *= r**n
+        return pd.DataFrame({"meter_id": chunks["meter_id"], "_of": chunks[CHUNK], "_before": [m for m, _ in found], "_left": [w for _, w in found]})
+
+    own = rows.groupBy("meter_id", CHUNK).applyInPandas(per_chunk, f"meter_id string, {CHUNK} long, {RANK} int, {COUNT} long, ts timestamp, x double, {state}")
+    ends = own.filter(F.col(RANK) == F.col(COUNT)).select("meter_id", CHUNK, COUNT, "_mean", "_weight", "_last")
+    states = ends.groupBy("meter_id").applyInPandas(carry, "meter_id string, _of long, _before double, _left double")
+    both = own.join(states.withColumnRenamed("_of", CHUNK), ["meter_id", CHUNK])
+    left = F.col("_left") * F.pow(F.lit(r), F.col("_last"))
+    mixed = F.when(left == 0, F.col("_mean")).otherwise((F.col("_mean") * F.col("_weight") + F.col("_before") * left) / (F.col("_weight") + left))
+    result = F.when(F.col("_last") == 0, F.col("_before")).otherwise(mixed)
+    return both.select("meter_id", "ts", F.col("x").alias(measure), F.nanvl(result, F.lit(None).cast("double")).alias("ewma"))
 
 
 send_with_tasks(__name__)
