@@ -130,16 +130,17 @@ def _field_value(addr: int, n: int, kind) -> Column:
 
 def decode_device_info(frames: DataFrame) -> DataFrame:
     """One row per ``(meter_id, ts)`` with a valid frame covering any device field; each field
-    from any valid frame of that poll that covers it wholly."""
+    from any valid frame of that poll that covers it wholly. An unknown code is NULL."""
     fields = []
     for name, addr, n, kind in DEVICE_FIELDS:
         fields.append(
             F.struct(
                 F.lit(name).alias("field"),
+                _covers(F.lit(addr), n).alias("covered"),
                 F.when(_covers(F.lit(addr), n), _field_value(addr, n, kind)).alias("value"),
             )
         )
-    long = valid_frames(frames).select("meter_id", "ts", F.inline(F.array(*fields))).filter(F.col("value").isNotNull())
+    long = valid_frames(frames).select("meter_id", "ts", F.inline(F.array(*fields))).filter("covered")
     wide = long.groupBy("meter_id", "ts").agg(
         *[F.max(F.when(F.col("field") == name, F.col("value"))).alias(name) for name, *_ in DEVICE_FIELDS]
     )

@@ -118,6 +118,15 @@ def day_completeness(readings: DataFrame, minutes: int = 10) -> DataFrame:
     return densify_days(daily, {"complete": F.lit(False)}).select("meter_id", "day", "complete")
 
 
+def day_checks(readings: DataFrame, minutes: int = 10, low: int = LOW_ROWS_PER_DAY, high: int = HIGH_ROWS_PER_DAY) -> DataFrame:
+    """What to look at before trusting a day: its rows, first and last time, whether it is
+    complete, and whether it has too few or too many rows. Days without rows are included."""
+    daily = daily_facts(readings, minutes, {"first_ts": F.min("ts"), "last_ts": F.max("ts")})
+    days = densify_days(daily, {"rows": F.lit(0).cast("long"), "complete": F.lit(False)})
+    status = F.when(F.col("rows") < low, "low").when(F.col("rows") > high, "high").otherwise("ok")
+    return days.select("meter_id", "day", "rows", "first_ts", "last_ts", "complete", status.alias("count_status"))
+
+
 def distinct_days(readings: DataFrame) -> DataFrame:
     """Calendar days on which each meter has at least one reading."""
     return readings.select("meter_id", day_of("ts").alias("day")).distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlytics.functions.columns import (
@@ -25,6 +25,7 @@ from meterlytics.operators.distributions import value_order
 from meterlytics.operators.quality import fill_gaps
 from meterlytics.operators.select import resolve_range, slice_time
 from meterlytics.operators.sequence import with_lags, with_trailing_mean
+from meterlytics.sources.tables import measure_columns
 
 POWER_MEASURES = ("P1", "P2", "P3", "PSYS")
 
@@ -204,7 +205,6 @@ def rolling_mean(readings: DataFrame, measure: str = "PSYS", rows: int = 60) ->
     return out.select("meter_id", "ts", measure, "rolling_mean")
 
 
-
 # Statistics ``resample_measures`` can compute, by name: ``add`` is the sum, ``var`` the
 # sample variance, ``ohlc`` the first, highest, lowest and last value of the bin.
 STATISTICS = ("min", "max", "median", "mean", "add", "prod", "var", "ohlc")
@@ -250,3 +250,62 @@ def resample_measures(
                 ]
     binned = readings.groupBy("meter_id", bin_start("ts", w).alias("bin_start")).agg(*aggs)
     return dense_bins(binned, ["meter_id"], w)
+
+
+def _long(readings: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """One row per reading and named value that isn't missing."""
+    each = F.array(*(F.struct(F.lit(name).alias("measure"), v.alias("v")) for name, v in values.items()))
+    return readings.select("meter_id", "ts", F.inline(each)).filter(F.col("v").isNotNull())
+
+
+def _binned(rows: DataFrame, width: str, statistics: dict[str, Column]) -> DataFrame:
+    """Statistics per meter, measure and bin, from each one's first to its last bin with a value."""
+    w = day_bin_micros(width)
+    binned = rows.groupBy("meter_id", "measure", bin_start("ts", w).alias("bin_start")).agg(*(c.alias(n) for n, c in statistics.items()))
+    return dense_bins(binned, ["meter_id", "measure"], w).select("meter_id", "measure", "bin_start", *statistics)
+
+
+def measure_series(
+    readings: DataFrame, measures: Sequence[str] = ("SSYS", "PSYS", "abs_QSYS"), time_range: str = "", width: str = "2 minutes", today: str | dt.date | None = None
+) -> DataFrame:
+    """Binned means of any measures; ``abs_`` before a name takes absolute values first.
+
+    ``time_range`` is empty for all time, a date, ``start,end`` with the end day included, or a
+    relative name such as ``last_week``.
+    """
+    known = measure_columns(readings)
+    unknown = [m for m in measures if m not in known and m.removeprefix("abs_") not in known]
+    if unknown:
+        raise ValueError(f"unknown measures {unknown}")
+    if time_range:
+        start, end = resolve_range(time_range.replace(",", ":"), today if today is not None else dt.date.today())
+        readings = slice_time(readings, start, end)
+    values = {m: clean(m) if m in known else F.abs(clean(m.removeprefix("abs_"))) for m in measures}
+    return _binned(_long(readings, values), width, {"mean": F.avg("v")})
+
+
+def _statistics() -> dict[str, dict[str, Column]]:
+    at = F.struct("ts", "v")
+    return {
+        "min": {"min": F.min("v")},
+        "max": {"max": F.max("v")},
+        "median": {"median": F.median("v")},
+        "mean": {"mean": F.avg("v")},
+        "sum": {"sum": F.sum("v")},
+        "product": {"product": F.product("v")},
+        "variance": {"variance": F.var_samp("v")},
+        "ohlc": {"open": F.min_by("v", at), "high": F.max("v"), "low": F.min("v"), "close": F.max_by("v", at)},
+    }
+
+
+#: What ``resample_statistics`` can compute; ``ohlc`` is a bin's first, highest, lowest and last value.
+BIN_STATISTICS = ("min", "max", "median", "mean", "sum", "product", "variance", "ohlc")
+
+
+def resample_statistics(readings: DataFrame, measures: Sequence[str] = ("V1N", "A1", "F"), width: str = "5 minutes", statistics: Sequence[str] = BIN_STATISTICS) -> DataFrame:
+    """Chosen statistics of chosen measures per bin, one row per meter, measure and bin."""
+    unknown = [s for s in statistics if s not in BIN_STATISTICS]
+    if unknown:
+        raise ValueError(f"unknown statistics {unknown}")
+    known = _statistics()
+    return _binned(_long(readings, {m: clean(m) for m in measures}), width, {n: c for s in statistics for n, c in known[s].items()})

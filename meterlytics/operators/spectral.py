@@ -133,6 +133,12 @@ SPECTRUM_SCHEMA = T.StructType(
 )
 
 
+def positive_spectrum(readings: DataFrame, measure: str = "P1", spacing: float = 5.0) -> DataFrame:
+    """The positive frequencies of ``power_spectrum``: without the mean and, for an even number of
+    values, without the highest frequency."""
+    return power_spectrum(readings, measure, spacing).filter(F.col("freq_hz") > 0)
+
+
 def _spectrum_out(df: DataFrame) -> DataFrame:
     return df.select("meter_id", "k", "freq_hz", "power").withColumn(
         "power_db", F.when(F.col("power") > 0, 10.0 * F.log10("power"))

@@ -88,8 +88,9 @@ def measures_in(parsed: DataFrame) -> list[str]:
 
 
 def _generations(spark: SparkSession, store: str) -> list[int]:
+    """Generations written in full; their record lies beside the store."""
     try:
-        rows = spark.read.parquet(store).select("generation").distinct().collect()
+        rows = spark.read.parquet(f"{store}.generations").distinct().collect()
     except Exception as err:
         if _missing(err):
             return []
@@ -99,9 +100,14 @@ def _generations(spark: SparkSession, store: str) -> list[int]:
 
 def read_generation(spark: SparkSession, store: str) -> DataFrame:
     """Rows of a converted store: its newest generation."""
-    rows = spark.read.parquet(store)
-    newest = rows.agg(F.max("generation").alias("generation"))
-    return rows.join(newest, "generation", "left_semi").drop("generation")
+    found = _generations(spark, store)
+    try:
+        rows = spark.read.parquet(store)
+    except Exception as err:
+        if _missing(err):
+            return spark.createDataFrame([], "meter_id string, ts timestamp, day date")
+        raise
+    return rows.filter(F.col("generation") == (found[-1] if found else -1)).drop("generation")
 
 
 def convert_logs_to_store(
@@ -112,7 +118,8 @@ def convert_logs_to_store(
 
     The store is kept in generations: ``replace`` starts a new one, ``append`` adds to the
     newest, and ``read_generation`` reads the newest, so earlier content is discarded
-    without deleting files.  No ledger and no deduplication: converting the same files twice
+    without deleting files, even if the new logs hold no accepted line. A generation counts once it
+    is written in full.  No ledger and no deduplication: converting the same files twice
     in append mode stores their rows twice.  Returns the parsed rows; rejected lines go to
     ``quarantine`` if given.
     """
@@ -125,6 +132,8 @@ def convert_logs_to_store(
     if measures:
         rows = wide_rows(parsed, measures).drop("path", "line_no").withColumn("generation", F.lit(generation).cast("long"))
         rows.write.mode("append").partitionBy("generation", "day").parquet(store)
+    if generation not in existing:
+        spark.range(1).select(F.lit(generation).cast("long").alias("generation")).write.mode("append").parquet(f"{store}.generations")
     if quarantine:
         rejected_log_lines(log_files).write.mode("append").parquet(quarantine)
     return parsed

@@ -19,6 +19,7 @@ from meterlytics.sources.tables import (
     INGEST_LEDGER,
     LOG_FILES,
     REGISTER_FRAMES,
+    STEADY_READINGS,
     XML_SNAPSHOTS,
     read_measure_defs,
     read_readings,
@@ -338,3 +339,26 @@ def power_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spectrogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spectral.spectrogram(_readings(spark, tables_dir), "PSYS", nfft=1024, fs=12.0, overlap=128)
+
+
+def power_spectrum_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive frequencies of the power of meters that log every five seconds."""
+    return spectral.positive_spectrum(read_table(spark, tables_dir, STEADY_READINGS), "P1", spacing=5.0)
+
+
+# General series and checks --------------------------------------------------------------
+
+
+def measure_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-minute means of apparent, active and absolute reactive power over all time."""
+    return binning.measure_series(_readings(spark, tables_dir), ("SSYS", "PSYS", "abs_QSYS"), "", "2 minutes")
+
+
+def resample_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All statistics of voltage, current and frequency in five-minute bins."""
+    return binning.resample_statistics(_readings(spark, tables_dir), ("V1N", "A1", "F"), "5 minutes")
+
+
+def report_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts, time span and completeness of every day of the meters that log every five seconds."""
+    return quality.day_checks(read_table(spark, tables_dir, STEADY_READINGS), minutes=10, low=16_000, high=17_000)

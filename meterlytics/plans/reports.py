@@ -17,7 +17,7 @@ from meterlytics.operators import distributions, energy, quality, resample, sele
 DailyReport = Callable[[DataFrame], DataFrame]
 ReadingsReport = Callable[[DataFrame], DataFrame]
 
-CHECKS = ("data_quality_checks",)
+CHECKS = ("data_quality_checks", "day_checks")
 
 DAILY_REPORTS: dict[str, DailyReport] = {
     "data_quality_checks": quality.quality_summary,
@@ -29,6 +29,7 @@ DAILY_REPORTS: dict[str, DailyReport] = {
 }
 
 READINGS_REPORTS: dict[str, ReadingsReport] = {
+    "day_checks": quality.day_checks,
     "power_series": select.power_series,
     "power_band": resample.power_band,
     "daily_step_histogram": distributions.daily_step_histogram,

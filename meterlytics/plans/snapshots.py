@@ -3,7 +3,8 @@
 Documents are validated (invalid ones quarantined with their reason), their measures keyed
 by the device's serial and clock, and upserted on ``(meter_id, ts)``.  The store is Parquet
 partitioned by ``day`` and ``version``: an upsert writes the merged rows of every day it
-touches as a new version, and readers take each day's newest version.  Nothing is deleted,
+touches as a new version, and readers take each day's newest version that a record beside the
+store lists as complete.  Of several values the largest is kept.  Nothing is deleted,
 and a rerun writes a version equal to the one before it.
 """
 
@@ -19,8 +20,8 @@ from meterlytics.sources.xml import parsed, reject_reason, snapshot_measures
 
 
 def read_versioned(spark: SparkSession, store: str) -> DataFrame:
-    """Rows of the newest version of each day."""
-    rows = spark.read.parquet(store)
+    """Rows of the newest version of each day, of those written in full."""
+    rows = spark.read.parquet(store).join(spark.read.parquet(f"{store}.versions").distinct(), "version", "left_semi")
     newest = rows.groupBy("day").agg(F.max("version").alias("version"))
     return rows.join(newest, ["day", "version"], "left_semi")
 
@@ -50,7 +51,7 @@ def xml_snapshot_decode(spark: SparkSession, payloads: DataFrame, defs: DataFram
         .agg(F.max("value"))
         .withColumn("day", day_of("ts"))
     )
-    version = F.lit(time.time_ns()).cast("long")
+    version = F.lit(time.time_ns()).cast("long").alias("version")
     old = _existing(spark, store)
     if old is not None:
         touched = wide.select("day").distinct()
@@ -62,8 +63,9 @@ def xml_snapshot_decode(spark: SparkSession, payloads: DataFrame, defs: DataFram
             "meter_id",
             "ts",
             "day",
-            *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) if c in cols else F.col(f"n.{c}").alias(c) for c in names],
+            *[F.greatest(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) if c in cols else F.col(f"n.{c}").alias(c) for c in names],
             *[F.col(f"o.{c}").alias(c) for c in keep],
         )
     wide.withColumn("version", version).write.mode("append").partitionBy("day", "version").parquet(store)
+    spark.range(1).select(version).write.mode("append").parquet(f"{store}.versions")
     return measures

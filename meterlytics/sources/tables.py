@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlytics.session import use_wall_clock
 
 READINGS = "readings"
+STEADY_READINGS = "steady_readings"
 LOG_FILES = "log_files"
 INGEST_LEDGER = "ingest_ledger"
 REGISTER_FRAMES = "register_frames"

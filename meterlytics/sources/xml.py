@@ -21,7 +21,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("sn", T.StringType()), T.StructField("paracnt", T.StringType()), T.StructField("datet", T.StringType())]
-    + [T.StructField(f"param{i}", T.StringType()) for i in range(PARAMS)]
+    + [T.StructField(f"param{i}", T.ArrayType(T.StringType())) for i in range(PARAMS)]
     + [T.StructField(_CORRUPT, T.StringType())]
 )
 
@@ -29,6 +29,11 @@ SNAPSHOT_SCHEMA = T.StructType(
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "nullValue": "\u0000"}
 
 
+# One root element with nothing but white space, comments and instructions around it.
+_MISC = r"\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*+)*+"
+ONE_ROOT = rf"(?s)^\uFEFF?{_MISC}(?:<[\w:.\-]++[^<>]*/>|<([\w:.\-]++)(?>.*?</\1\s*>)){_MISC}$"
+
+
 def number(text: Column) -> Column:
     """Trimmed text as a double when it is a decimal number, else NULL (so ``nan`` is NULL)."""
     t = F.trim(text)
@@ -40,8 +45,12 @@ def device_time(text: Column) -> Column:
 
 
 def parsed(payloads: DataFrame) -> DataFrame:
-    """Payload rows with their parsed document in ``doc``."""
-    return payloads.withColumn("doc", F.from_xml(F.col("payload"), SNAPSHOT_SCHEMA, _XML_OPTIONS))
+    """Payload rows with their parsed document in ``doc``, NULL if it isn't a single element.
+
+    The document goes through a generator, so filters on it read a column and don't parse it again.
+    """
+    doc = F.when(F.col("payload").rlike(ONE_ROOT), F.from_xml(F.col("payload"), SNAPSHOT_SCHEMA, _XML_OPTIONS))
+    return payloads.select("*", F.explode(F.array(doc)).alias("doc"))
 
 
 def reject_reason(doc: Column | None = None) -> Column:
@@ -70,14 +79,15 @@ def parse_xml_snapshots(payloads: DataFrame) -> DataFrame:
     """One row per valid document and ``param`` element present: serial, device time, text."""
     docs = valid_documents(payloads)
     params = F.array(
-        *[F.struct(F.lit(i).cast("long").alias("api_no"), F.col("doc").getField(f"param{i}").alias("value_text")) for i in range(PARAMS)]
+        *[F.struct(F.lit(i).cast("long").alias("api_no"), F.col("doc").getField(f"param{i}").alias("texts")) for i in range(PARAMS)]
     )
+    each = F.transform(F.filter(params, lambda p: p["texts"].isNotNull()), lambda p: F.transform(p["texts"], lambda t: F.struct(p["api_no"].alias("api_no"), t.alias("value_text"))))
     return docs.select(
         "meter_id",
         "ts",
         F.trim(F.col("doc.sn")).alias("serial"),
         device_time(F.col("doc.datet")).alias("device_ts"),
-        F.inline(F.filter(params, lambda p: p["value_text"].isNotNull())),
+        F.inline(F.flatten(each)),
     ).withColumn("value_text", F.trim("value_text"))
 
 
