@@ -1,0 +1,5 @@
+"""Operators that prepare text corpora for training language models."""
+
+from meterlytics.functions.shipping import send_with_tasks
+
+send_with_tasks(__name__)

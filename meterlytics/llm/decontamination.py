@@ -155,7 +155,7 @@ def _blocks(benchmark: DataFrame, most_bytes: int) -> list[Broadcast]:
     for k in range(count):
         part = rows.filter(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == k).toArrow()
         ids = ["" if i is None else i for i in part.column("id").to_pylist()]
-        found.append(spark.sparkContext.broadcast(items_of(ids, part.column("text"))))
+        found.append(spark.sparkContext.broadcast(tuple(items_of(ids, part.column("text")))))
     return found
 
 
@@ -172,13 +172,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_byt
     def search_block(block: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, texts in slices(batches, "text"):
-                words, found = search(texts, block.value, window)
+                words, found = search(texts, Items(*block.value), window)
                 hit = np.flatnonzero(covered(found.start, found.length, len(words.codes)))
                 own = text_index(words.bounds)
                 n = part.num_rows
                 items: list[set[str]] = [set() for _ in range(n)]
                 for i, item in set(zip(found.text.tolist(), found.item.tolist(), strict=True)):
-                    items[i].update(block.value.ids[item])
+                    items[i].update(Items(*block.value).ids[item])
                 longest, start = np.zeros(n, np.int64), [None] * n
                 for k in np.lexsort((-found.start, found.length)):
                     i = found.text[k]
@@ -207,7 +207,7 @@ def without_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_
         def clean(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
             for part, texts in slices(batches, "text"):
                 bad = np.zeros(part.num_rows, bool)
-                bad[search(texts, block.value, window)[1].text] = True
+                bad[search(texts, Items(*block.value), window)[1].text] = True
                 yield part.filter(pa.array(~bad))
 
         docs = docs.mapInArrow(clean, docs.schema)

@@ -124,10 +124,10 @@ def learn(docs: DataFrame, counts: Counts, size: int, classes: int, rounds: int,
     share = min(1.0, 1 / 16 + 2e6 / max(counts.tokens, 1))
     parts = int(round(1e6 * share / rounds))
     for number in range(rounds):
-        shared = spark.sparkContext.broadcast((net, vocabulary, counts))
+        shared = spark.sparkContext.broadcast((tuple(net), tuple(vocabulary), tuple(counts)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            net, vocabulary, counts = shared.value
+            net, vocabulary, counts = (kind(*x) for kind, x in zip((Network, Vocabulary, Counts), shared.value, strict=True))
             words, sizes = [], []
             before, read = net, 0
 
@@ -184,11 +184,11 @@ def score_texts(docs: DataFrame, learn_from: Column, size: int = 32, frequent: i
     count_words(seen).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     known = _summary(counts, frequent, most)
-    shared = spark.sparkContext.broadcast((*learn(seen, known, size, classes, rounds, workers), known))
+    shared = spark.sparkContext.broadcast(tuple(map(tuple, (*learn(seen, known, size, classes, rounds, workers), known))))
     below = np.log10(known.tokens + 0.1 * (known.words + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, vocabulary, counts = shared.value
+        net, vocabulary, counts = (kind(*x) for kind, x in zip((Network, Vocabulary, Counts), shared.value, strict=True))
         held: list[tuple] = []
 
         def finish() -> pa.RecordBatch:

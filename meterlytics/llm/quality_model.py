@@ -170,11 +170,11 @@ def score(docs: DataFrame, machine: Machine, metadata: list[str]) -> DataFrame:
     NULL and empty texts are scored from their statistics. Repeated rows get equal scores.
     """
     names = [f"_m{i}" for i in range(len(metadata))]
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(machine))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
-            result = shared.value.scores(features_of(texts, _bins(part, names)))
+            result = Machine(*shared.value).scores(features_of(texts, _bins(part, names)))
             yield pa.RecordBatch.from_arrays([part.column("_id"), pa.array(result.astype(float))], names=["doc_id", "score"])
 
     return _inputs(docs, metadata, F.col("doc_id").alias("_id")).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
@@ -182,11 +182,11 @@ def score(docs: DataFrame, machine: Machine, metadata: list[str]) -> DataFrame:
 
 def keep_good(docs: DataFrame, machine: Machine, metadata: list[str], least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose score is ``least`` or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(machine))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
-            yield part.filter(pa.array(shared.value.scores(features_of(texts, _bins(part, metadata))) >= least))
+            yield part.filter(pa.array(Machine(*shared.value).scores(features_of(texts, _bins(part, metadata))) >= least))
 
     return docs.mapInArrow(run, docs.schema)
 

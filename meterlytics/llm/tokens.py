@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +32,6 @@ class Ids(NamedTuple):
     bounds: np.ndarray
 
 
-@lru_cache(maxsize=2)
 def _encoding(folder: str):
     import tiktoken
 
@@ -42,7 +40,6 @@ def _encoding(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-@lru_cache(maxsize=2)
 def _whole(folder: str):
     from tokenizers import Tokenizer
 
@@ -58,14 +55,14 @@ class Encoder:
     """Encodes texts slice by slice; remembers the ids of up to ``most`` cuttings."""
 
     def __init__(self, folder: str, most: int = 400_000):
-        self.folder, self.most = folder, most
+        self.folder, self.most, self.encoding = folder, most, _encoding(folder)
         self.codes, self.places, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
     def _encode_cuttings(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the place and number of each cutting's. Plain ones are encoded in one go,
         each followed by a line feed, whose id marks their ends."""
-        encoding = _encoding(self.folder)
+        encoding = self.encoding
         (feed,) = encoding.encode_ordinary("\n")
         size = end[plain] - start[plain] + 1
         text = _gather(np.append(data, np.uint8(10)), start[plain], size)
@@ -128,11 +125,12 @@ class Encoder:
 
     def _special(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, np.ndarray]:
         """Ids of the texts that hold the special token's text."""
-        raw, found = data.tobytes(), {}
+        raw, found, whole = data.tobytes(), {}, None
         at = raw.find(SPECIAL)
         while at >= 0:
             i = int(np.searchsorted(offsets, at, side="right")) - 1
             if i not in found and at + len(SPECIAL) <= offsets[i + 1]:
-                found[i] = np.array(_whole(self.folder).encode(raw[offsets[i] : offsets[i + 1]].decode(), add_special_tokens=False).ids, np.uint32)
+                whole = whole or _whole(self.folder)
+                found[i] = np.array(whole.encode(raw[offsets[i] : offsets[i + 1]].decode(), add_special_tokens=False).ids, np.uint32)
             at = raw.find(SPECIAL, at + 1)
         return found
