@@ -6,6 +6,8 @@ zone must be UTC for days, times of day and bins to come out as written on the m
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,13 +23,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep stream checkpoints write below it, so every executor
-    can read what another wrote and a lost executor loses nothing.
+    can read what another wrote and a lost executor loses nothing. Where it is unset, a
+    session with a local master, which has no other machines, gets a new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="meterlytics-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
