@@ -2,14 +2,16 @@
 
 Exact quantiles over a meter's whole history cannot sort the history in one task.  They are
 found in one pass after a sketch: ``percentile_approx`` brackets each target rank within a
-narrow band of values, and only the values inside the band are gathered and sorted.  The
-band holds about ``8 / accuracy`` of a group's values (plus its two neighbours) however
-large the group is.
+narrow band of values.  Equal values inside the band are counted first, so that one row per
+different value is gathered and sorted: at most ``8 / accuracy`` of a group's values, and one
+entry for a value that repeats a million times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,22 @@ from meterlytics.operators.sequence import with_lags
 DEFAULT_ACCURACY = 100_000
 
 
+def _at_rank(i: int, rank: Column) -> Column:
+    """The value at a 0-based rank, from band ``i`` or the value next to it on either side."""
+    nothing = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("v"))
+
+    def step(acc: Column, e: Column) -> Column:
+        seen = acc["seen"] + e["rows"]
+        found = F.when(acc["v"].isNull() & (seen > place), e["v"]).otherwise(acc["v"])
+        return F.struct(seen.alias("seen"), found.alias("v"))
+
+    place = rank - F.col(f"_below{i}")
+    inside = F.aggregate(f"_band{i}", nothing, step)
+    return F.when(place == -1, F.col(f"_prev{i}")).when(
+        place >= 0, F.coalesce(inside["v"], F.when(place == inside["seen"], F.col(f"_next{i}")))
+    )
+
+
 def exact_quantiles(
     long: DataFrame,
     keys: Sequence[str],
@@ -34,7 +52,7 @@ def exact_quantiles(
     out, gets NULL rather than a wrong value.
     """
     keys = list(keys)
-    vals = long.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    vals = long.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     margin = 4.0 / accuracy
     probes = []
     for q in qs:
@@ -43,36 +61,35 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", probes, accuracy).alias("_b"),
     )
-    banded = vals.join(sketch, keys)
-    aggs = []
-    for i, _ in enumerate(qs):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        v = F.col("_v")
-        aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
-        # The sketch's rank for a probe can round one place either way, so the nearest
-        # value on each side of the band is kept too.
-        aggs.append(F.max(F.when(v < lo, v)).alias(f"_prev{i}"))
-        aggs.append(F.min(F.when(v > hi, v)).alias(f"_next{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_band{i}"))
-    picked = banded.groupBy(*keys, "_n").agg(*aggs)
+    v = F.col("_v")
+    bands = [(F.col("_b")[2 * i], F.col("_b")[2 * i + 1]) for i in range(len(qs))]
+    inside = reduce(or_, [v.between(lo, hi) for lo, hi in bands])
+    # Rows outside every band share one group per key; Spark combines them before the shuffle.
+    counted = (
+        vals.join(sketch, keys)
+        .groupBy(*keys, "_n", "_b", F.when(inside, v).alias("_same"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(v < lo).alias(f"_below{i}") for i, (lo, _) in enumerate(bands)],
+            # The sketch's rank for a probe can round one place either way, so the nearest
+            # value on each side of the band is kept too.
+            *[F.max(F.when(v < lo, v)).alias(f"_prev{i}") for i, (lo, _) in enumerate(bands)],
+            *[F.min(F.when(v > hi, v)).alias(f"_next{i}") for i, (_, hi) in enumerate(bands)],
+        )
+    )
+    entry = F.struct(F.col("_same").alias("v"), F.col("_rows").alias("rows"))
+    picked = counted.groupBy(*keys, "_n").agg(
+        *[F.sum(f"_below{i}").alias(f"_below{i}") for i in range(len(qs))],
+        *[F.max(f"_prev{i}").alias(f"_prev{i}") for i in range(len(qs))],
+        *[F.min(f"_next{i}").alias(f"_next{i}") for i in range(len(qs))],
+        *[F.sort_array(F.collect_list(F.when(F.col("_same").between(lo, hi), entry))).alias(f"_band{i}") for i, (lo, hi) in enumerate(bands)],
+    )
     outs = []
     for i, q in enumerate(qs):
         pos = F.lit(q) * (F.col("_n") - 1)
         t = F.floor(pos).cast("long")
-        frac = pos - t
-        prev, nxt = F.col(f"_prev{i}"), F.col(f"_next{i}")
-        band = F.concat(
-            F.when(prev.isNotNull(), F.array(prev)).otherwise(F.array().cast("array<double>")),
-            F.col(f"_band{i}"),
-            F.when(nxt.isNotNull(), F.array(nxt)).otherwise(F.array().cast("array<double>")),
-        )
-        first = F.col(f"_below{i}") - F.when(prev.isNotNull(), 1).otherwise(0)
-        k = (t - first + 1).cast("int")
-        k_next = (F.least(t + 1, F.col("_n") - 1) - first + 1).cast("int")
-        lo_v = F.try_element_at(band, k)
-        hi_v = F.try_element_at(band, k_next)
-        ok = (k >= 1) & (k_next <= F.size(band))
-        outs.append(F.when(ok, lo_v + frac * (hi_v - lo_v)))
+        lo_v, hi_v = _at_rank(i, t), _at_rank(i, F.least(t + 1, F.col("_n") - 1))
+        outs.append(lo_v + (pos - t) * (hi_v - lo_v))
     return picked.select(*keys, "_n", F.array(*outs).alias("_q"))
 
 

@@ -3,213 +3,146 @@
 **Whole-series spectrum.**  A meter-year at five seconds is millions of values, too many for
 one task, and the series length ``N`` is arbitrary.  The DFT is turned into a convolution
 (Bluestein): ``X_k = c_k^* sum_n (x_n c_n^*) c_{k-n}`` with ``c_m = exp(i pi m^2 / N)``.  The
-convolution is done with FFTs of a power-of-two length ``M >= 2N - 1``, each split in the
-four-step way into ``M1 x M2`` with ``M1, M2 ~ sqrt(M)``: FFTs of length ``M1`` grouped by one
-index, a twiddle, FFTs of length ``M2`` grouped by the other.  Every group holds about
-``sqrt(M)`` values, so the work spreads over the cluster however long a series is.  Since
-``|c_k| = 1``, ``|X_k|^2`` is the squared modulus of the convolution itself.
-
-**Spectrogram.**  Segments of ``nfft`` values overlap by ``overlap``; each value belongs to
-at most two segments, so segments are built by an explode and a group, and each segment's
-Hann-windowed FFT runs in one pandas call.
+convolution takes FFTs of a power-of-two length ``M >= 2N - 1``, seen as a matrix of
+``M1 x M2`` values with ``M1, M2 ~ sqrt(M)``.  Three passes do it: one over blocks of columns,
+one over blocks of rows (forward, product and back), one over blocks of columns again.  The
+chirp ``c`` is computed where it is needed, and values travel between passes as square blocks.
+A group holds a bounded number of values however long a series is; a short series is one block.
+Since ``|c_k| = 1``, ``|X_k|^2`` is the squared modulus of the convolution itself.
+
+**Spectrogram.**  Overlapping segments are cut from runs of consecutive values, many segments
+to a run, and the Hann-windowed FFTs of a run are one NumPy call.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterlytics.functions.columns import clean
 from meterlytics.functions.shipping import send_with_tasks
-from meterlytics.operators.alarms import with_index
 from meterlytics.operators.distributions import value_order
+from meterlytics.operators.sequence import CHUNK, COUNT, OFFSET, RANK, chunk_offsets, chunked
 
 KEYS = ["meter_id"]
+# Complex values that one group of a transform holds (4 MB), unless one row or column is longer.
+GROUP_VALUES = 1 << 18
+# Segments of a spectrogram that are transformed together.
+SEGMENTS = 64
+
+BLOCK_SCHEMA = "meter_id string, g long, part long, length long, block binary"
+
 
 def _series(readings: DataFrame, measure: str) -> DataFrame:
-    """Counted values of each meter in order with their position ``n`` and the length ``N``."""
+    """Counted values of each meter with their position ``n`` and the series' length.
+
+    Both come from the per-chunk table, joined on the key the values are already dealt by.
+    """
     vals = readings.select("meter_id", "ts", clean(measure).alias("x")).filter(F.col("x").isNotNull())
-    indexed = with_index(vals, KEYS, value_order("x")).withColumnRenamed("_idx", "n")
-    lengths = indexed.groupBy("meter_id").agg(F.count(F.lit(1)).alias("length"))
-    return indexed.join(lengths, "meter_id")
-
-
-def _sizes(lengths: DataFrame) -> DataFrame:
-    """Per meter: ``N``, the FFT length ``M`` (a power of two >= 2N - 1) and its split."""
-    log_m = F.ceil(F.log2(F.greatest(2 * F.col("length") - 1, F.lit(2)).cast("double"))).cast("int")
-    m1_log = F.ceil(log_m / 2).cast("int")
-    return lengths.select(
-        "meter_id",
-        "length",
-        F.pow(F.lit(2), log_m).cast("long").alias("fft_len"),
-        F.pow(F.lit(2), m1_log).cast("long").alias("len1"),
-        F.pow(F.lit(2), log_m - m1_log).cast("long").alias("len2"),
-    )
+    d = chunked(vals, KEYS, value_order("x"))
+    offsets = chunk_offsets(d, KEYS).withColumn("length", F.sum(COUNT).over(Window.partitionBy(*KEYS)))
+    placed = d.join(offsets.select(*KEYS, CHUNK, OFFSET, "length"), [*KEYS, CHUNK])
+    return placed.select("meter_id", "ts", "x", (F.col(OFFSET) + F.col(RANK) - 1).alias("n"), "length")
 
 
-def _chirp_phase(m: str, n_col: str = "length") -> F.Column:
-    """``pi m^2 / N`` reduced modulo ``2 pi`` exactly: ``m^2 mod 2N`` in decimal arithmetic."""
-    sq = F.col(m).cast("decimal(38,0)") * F.col(m).cast("decimal(38,0)")
-    red = F.pmod(sq, (F.col(n_col) * 2).cast("decimal(38,0)")).cast("double")
-    return F.lit(math.pi) * red / F.col(n_col).cast("double")
+class _Grid:
+    """How a series of ``n`` values is laid out: binary logarithms of the matrix's rows and
+    columns, and of the rows and columns that a block has."""
 
+    def __init__(self, n: int, group_values: int):
+        total = max(1, (2 * n - 2).bit_length())
+        room = group_values.bit_length() - 1
+        self.rows = (total + 1) // 2
+        self.cols = total - self.rows
+        self.block_rows = min(self.rows, max(0, room - self.cols))
+        self.block_cols = min(self.cols, max(0, room - self.rows))
+        self.size = 1 << total
 
-def _fft_step(rows: DataFrame, group: str, pos: str, length: str, twiddle: bool) -> DataFrame:
-    """FFT of length ``length`` over values grouped by ``(meter_id, group)`` at position ``pos``.
+    def rows_of(self, block: int) -> np.ndarray:
+        return (block << self.block_rows) + np.arange(1 << self.block_rows)
 
-    Input columns: meter_id, the group and position columns, re, im and the size columns.
-    Output: meter_id, ``g`` (the group), ``f`` (the frequency within the group), re, im;
-    with ``twiddle`` each output is multiplied by ``exp(-2 pi i g f / M)``.
-    """
-    schema = T.StructType(
-        [
-            T.StructField("meter_id", T.StringType()),
-            T.StructField("g", T.LongType()),
-            T.StructField("f", T.LongType()),
-            T.StructField("re", T.DoubleType()),
-            T.StructField("im", T.DoubleType()),
-        ]
-    )
+    def cols_of(self, block: int) -> np.ndarray:
+        return (block << self.block_cols) + np.arange(1 << self.block_cols)
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        size = int(pdf["L"].iloc[0])
-        buf = np.zeros(size, dtype=complex)
-        buf[pdf["p"].to_numpy(dtype=np.int64)] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
-        out = np.fft.fft(buf)
-        g = int(pdf["g"].iloc[0])
-        if twiddle:
-            total = int(pdf["T"].iloc[0])
-            out = out * np.exp(-2j * np.pi * g * np.arange(size) / total)
-        return pd.DataFrame({"meter_id": pdf["meter_id"].iloc[0], "g": g, "f": np.arange(size, dtype=np.int64), "re": out.real, "im": out.imag})
-
-    prepared = rows.select(
-        "meter_id",
-        F.col(group).alias("g"),
-        F.col(pos).alias("p"),
-        F.col(length).alias("L"),
-        F.col("fft_len").alias("T"),
-        "re",
-        "im",
-    )
-    return prepared.groupBy("meter_id", "g").applyInPandas(per_group, schema)
-
-
-def distributed_fft(values: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Length-``M`` DFT per meter of sparse complex values ``(meter_id, k, re, im)``; absent
-    positions are zero.  Returns every ``(meter_id, k)`` for ``k < M`` that can be nonzero."""
-    v = values.join(sizes.select("meter_id", "fft_len", "len1", "len2"), "meter_id")
-    # m = M2 * m1 + m2: the first pass groups by m2 and transforms over m1.
-    step1 = v.select(
-        "meter_id", "fft_len", "len1", "len2", "re", "im",
-        F.pmod(F.col("k"), F.col("len2")).alias("m2"),
-        F.floor(F.col("k") / F.col("len2")).cast("long").alias("m1"),
-    )
-    z = _fft_step(step1, "m2", "m1", "len1", twiddle=True)
-    # z: g = m2, f = k1.  Second pass groups by k1 and transforms over m2.
-    z = z.join(sizes.select("meter_id", "fft_len", "len1", "len2"), "meter_id")
-    step2 = z.select("meter_id", "fft_len", "len1", "len2", "re", "im", F.col("f").alias("k1"), F.col("g").alias("m2"))
-    y = _fft_step(step2, "k1", "m2", "len2", twiddle=False)
-    # y: g = k1, f = k2; k = k1 + M1 * k2.
-    y = y.join(sizes.select("meter_id", "len1"), "meter_id")
-    return y.select("meter_id", (F.col("g") + F.col("len1") * F.col("f")).alias("k"), "re", "im")
-
-
-# Series up to this many values are transformed in one pandas call (at most 16 MB of
-# complex values); longer ones take the distributed path.
-ONE_TASK_LENGTH = 1 << 20
-
-SPECTRUM_SCHEMA = T.StructType(
-    [
-        T.StructField("meter_id", T.StringType()),
-        T.StructField("k", T.LongType()),
-        T.StructField("freq_hz", T.DoubleType()),
-        T.StructField("power", T.DoubleType()),
-    ]
-)
+    def turn(self, rows: np.ndarray, cols: np.ndarray, sign: int) -> np.ndarray:
+        return np.exp(sign * 2j * np.pi * np.outer(rows, cols) / self.size)
 
 
-def positive_spectrum(readings: DataFrame, measure: str = "P1", spacing: float = 5.0) -> DataFrame:
-    """The positive frequencies of ``power_spectrum``: without the mean and, for an even number of
-    values, without the highest frequency."""
-    return power_spectrum(readings, measure, spacing).filter(F.col("freq_hz") > 0)
+def _column_block(group_values: int):
+    """The same layout's block of columns that position ``n`` lies in, as a column expression."""
+    room = group_values.bit_length() - 1
+    total = F.length(F.bin(2 * F.col("length") - 2))
+    rows = F.floor((total + 1) / 2)
+    cols = total - rows
+    width = F.least(cols, F.greatest(F.lit(0), F.lit(room) - rows))
+    column = F.pmod(F.col("n"), F.pow(F.lit(2.0), cols).cast("long"))
+    return F.floor(column / F.pow(F.lit(2.0), width)).cast("long")
+
+
+def _chirp(m: np.ndarray, n: int) -> np.ndarray:
+    """``exp(i pi m^2 / n)``; the square is reduced in whole numbers, exact below three billion."""
+    return np.exp(1j * np.pi * ((m * m) % (2 * n)) / n)
 
 
-def _spectrum_out(df: DataFrame) -> DataFrame:
-    return df.select("meter_id", "k", "freq_hz", "power").withColumn(
-        "power_db", F.when(F.col("power") > 0, 10.0 * F.log10("power"))
+def _blocks(pdf: pd.DataFrame, shape: tuple[int, ...], axis: int) -> np.ndarray:
+    parts = [np.frombuffer(b, dtype=complex).reshape(shape) for b in pdf.sort_values("part")["block"]]
+    return np.concatenate(parts, axis=axis)
+
+
+def _sent(meter: str, part: int, n: int, blocks: list[np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame(
+        {"meter_id": meter, "g": range(len(blocks)), "part": part, "length": n, "block": [b.tobytes() for b in blocks]}
     )
 
 
 def power_spectrum(
-    readings: DataFrame, measure: str = "PSYS", spacing: float = 5.0, one_task_length: int = ONE_TASK_LENGTH
+    readings: DataFrame, measure: str = "PSYS", spacing: float = 5.0, group_values: int = GROUP_VALUES
 ) -> DataFrame:
     """Unnormalised two-sided power spectrum ``|X_k|^2`` of each meter's whole series, its
-    ``10 log10`` (NULL at 0) and the frequency ``k / (N d)`` folded to negative above N/2.
-
-    Series of at most ``one_task_length`` values are transformed whole in one pandas call;
-    longer ones with the distributed FFT, so no group ever exceeds that bound.
-    """
-    series = _series(readings, measure)
+    ``10 log10`` (NULL at 0) and the frequency ``k / (N d)`` folded to negative from N/2 on."""
+
+    def columns_forward(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, g = int(pdf["length"].iloc[0]), int(pdf["g"].iloc[0])
+        grid = _Grid(n, group_values)
+        cols, pos = grid.cols_of(g), pdf["n"].to_numpy(dtype=np.int64)
+        both = np.zeros((2, 1 << grid.rows, len(cols)), dtype=complex)
+        both[0, pos >> grid.cols, (pos & ((1 << grid.cols) - 1)) - cols[0]] = pdf["x"].to_numpy(dtype=float) * _chirp(pos, n).conj()
+        m = (np.arange(1 << grid.rows)[:, None] << grid.cols) + cols
+        m = np.minimum(m, grid.size - m)
+        both[1] = np.where(m < n, _chirp(np.minimum(m, n), n), 0)
+        out = np.fft.fft(both, axis=1) * grid.turn(np.arange(1 << grid.rows), cols, -1)
+        return _sent(pdf["meter_id"].iloc[0], g, n, np.split(out, 1 << (grid.rows - grid.block_rows), axis=1))
+
+    def rows_product(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, g = int(pdf["length"].iloc[0]), int(pdf["g"].iloc[0])
+        grid = _Grid(n, group_values)
+        both = np.fft.fft(_blocks(pdf, (2, 1 << grid.block_rows, 1 << grid.block_cols), 2), axis=2)
+        out = np.fft.ifft(both[0] * both[1], axis=1) * grid.turn(grid.rows_of(g), np.arange(1 << grid.cols), 1)
+        return _sent(pdf["meter_id"].iloc[0], g, n, np.split(out, 1 << (grid.cols - grid.block_cols), axis=1))
+
+    def columns_back(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, g = int(pdf["length"].iloc[0]), int(pdf["g"].iloc[0])
+        grid = _Grid(n, group_values)
+        out = np.fft.ifft(_blocks(pdf, (1 << grid.block_rows, 1 << grid.block_cols), 0), axis=0)
+        k = (np.arange(1 << grid.rows)[:, None] << grid.cols) + grid.cols_of(g)
+        kept = k < n
+        k = k[kept]
+        freq = np.where(2 * k < n, k, k - n) / (n * spacing)
+        return pd.DataFrame({"meter_id": pdf["meter_id"].iloc[0], "k": k, "freq_hz": freq, "power": np.abs(out[kept]) ** 2})
+
+    dealt = _series(readings, measure).select("meter_id", _column_block(group_values).alias("g"), "n", "x", "length")
+    columns = dealt.groupBy("meter_id", "g").applyInPandas(columns_forward, BLOCK_SCHEMA)
+    rows = columns.groupBy("meter_id", "g").applyInPandas(rows_product, BLOCK_SCHEMA)
+    power = rows.groupBy("meter_id", "g").applyInPandas(columns_back, "meter_id string, k long, freq_hz double, power double")
+    return power.withColumn("power_db", F.when(F.col("power") > 0, 10.0 * F.log10("power")))
 
-    def whole(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf.sort_values("n")["x"].to_numpy(dtype=float)
-        n = len(x)
-        power = np.abs(np.fft.fft(x)) ** 2
-        return pd.DataFrame(
-            {"meter_id": pdf["meter_id"].iloc[0], "k": np.arange(n, dtype=np.int64), "freq_hz": np.fft.fftfreq(n, spacing), "power": power}
-        )
 
-    short = series.filter(F.col("length") <= one_task_length).select("meter_id", "n", "x").groupBy("meter_id").applyInPandas(whole, SPECTRUM_SCHEMA)
-    out = _spectrum_out(short)
-    # One scalar, from a plain count per meter, decides whether any series needs the
-    # distributed path at all.
-    counted = readings.select("meter_id", clean(measure).alias("x")).filter(F.col("x").isNotNull())
-    longest = counted.groupBy("meter_id").count().agg(F.max("count")).first()[0]
-    if longest is not None and longest > one_task_length:
-        out = out.unionByName(_spectrum_out(_distributed_spectrum(series.filter(F.col("length") > one_task_length), spacing)))
-    return out
-
-
-def _distributed_spectrum(series: DataFrame, spacing: float) -> DataFrame:
-    """Bluestein's DFT of each meter's series through length-M four-step FFTs."""
-    sizes = _sizes(series.select("meter_id", "length").distinct())
-    # a_n = x_n * conj(c_n)
-    a = series.select(
-        "meter_id", F.col("n").alias("k"), "length",
-        (F.col("x") * F.cos(_chirp_phase("n"))).alias("re"),
-        (-F.col("x") * F.sin(_chirp_phase("n"))).alias("im"),
-    ).drop("length")
-    # b_m = c_m at m and at M - m, for |m| < N.
-    lengths = sizes.select("meter_id", "length", "fft_len")
-    ms = lengths.select("meter_id", "length", "fft_len", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1)).alias("m"))
-    chirp = ms.select("meter_id", "fft_len", "m", F.cos(_chirp_phase("m")).alias("re"), F.sin(_chirp_phase("m")).alias("im"))
-    b = chirp.select("meter_id", F.col("m").alias("k"), "re", "im").unionByName(
-        chirp.filter(F.col("m") > 0).select("meter_id", (F.col("fft_len") - F.col("m")).alias("k"), "re", "im")
-    )
-    fa = distributed_fft(a, sizes).withColumnsRenamed({"re": "ar", "im": "ai"})
-    fb = distributed_fft(b, sizes).withColumnsRenamed({"re": "br", "im": "bi"})
-    prod = fa.join(fb, ["meter_id", "k"])
-    # Inverse FFT as the conjugate of the forward FFT of the conjugate, divided by M.
-    conj = prod.select(
-        "meter_id", "k",
-        (F.col("ar") * F.col("br") - F.col("ai") * F.col("bi")).alias("re"),
-        (-(F.col("ar") * F.col("bi") + F.col("ai") * F.col("br"))).alias("im"),
-    )
-    conv = distributed_fft(conj, sizes).join(sizes.select("meter_id", "length", "fft_len"), "meter_id").filter(F.col("k") < F.col("length"))
-    power = (F.col("re") * F.col("re") + F.col("im") * F.col("im")) / (F.col("fft_len").cast("double") * F.col("fft_len").cast("double"))
-    n_d = F.col("length").cast("double") * F.lit(float(spacing))
-    freq = F.when(F.col("k") * 2 < F.col("length"), F.col("k") / n_d).otherwise((F.col("k") - F.col("length")) / n_d)
-    return conv.select(
-        "meter_id",
-        F.col("k").cast("long").alias("k"),
-        freq.alias("freq_hz"),
-        power.alias("power"),
-    )
+def positive_spectrum(readings: DataFrame, measure: str = "P1", spacing: float = 5.0) -> DataFrame:
+    """The positive frequencies of ``power_spectrum``: without the mean and, for an even number of
+    values, without the highest frequency."""
+    return power_spectrum(readings, measure, spacing).filter(F.col("freq_hz") > 0)
 
 
 def spectrogram(
@@ -220,55 +153,40 @@ def spectrogram(
     step = nfft - overlap
     if step <= 0:
         raise ValueError("overlap must be smaller than nfft")
-    series = _series(readings, measure)
-    # A value n lies in segment s when s * step <= n < s * step + nfft: the segment
-    # floor(n / step) and at most nfft // step before it (one, for the default overlap).
-    last_whole = F.floor((F.col("length") - nfft) / F.lit(step)).cast("long")
-    own = F.floor(F.col("n") / F.lit(step)).cast("long")
+    # Value n lies in segment s when s * step <= n < s * step + nfft. Segments are dealt in runs,
+    # so a value goes to more than one group only where two runs meet.
+    first = F.greatest(F.lit(0), F.floor((F.col("n") - nfft) / F.lit(step)) + 1)
+    last = F.least(F.floor(F.col("n") / F.lit(step)), F.floor((F.col("length") - nfft) / F.lit(step)))
     members = (
-        series.filter(F.col("length") >= nfft)
-        .select("meter_id", "ts", "n", "x", last_whole.alias("_last"), F.explode(F.sequence(own - (nfft // step), own)).alias("segment"))
-        .filter(
-            (F.col("segment") >= 0)
-            & (F.col("segment") <= F.col("_last"))
-            & (F.col("n") < F.col("segment") * step + nfft)
-        )
-        .withColumn("segment", F.col("segment").cast("int"))
+        _series(readings, measure)
+        .filter((F.col("length") >= nfft) & (first <= last))
+        .select("meter_id", "ts", "n", "x", F.explode(F.sequence(F.floor(first / SEGMENTS), F.floor(last / SEGMENTS))).alias("run"))
     )
     window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(nfft) / (nfft - 1))
     scale = fs * float(np.sum(window * window))
     half = nfft // 2
-    schema = T.StructType(
-        [
-            T.StructField("meter_id", T.StringType()),
-            T.StructField("segment", T.IntegerType()),
-            T.StructField("segment_start", T.TimestampType()),
-            T.StructField("k", T.IntegerType()),
-            T.StructField("freq_per_min", T.DoubleType()),
-            T.StructField("psd", T.DoubleType()),
-        ]
-    )
 
-    def per_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("n")
-        seg = int(pdf["segment"].iloc[0])
-        x = pdf["x"].to_numpy(dtype=float)
-        spec = np.fft.rfft(window * x, n=nfft)
-        psd = (np.abs(spec) ** 2) / scale
-        psd[1:half] *= 2.0
-        k = np.arange(half + 1)
+        cut = np.lib.stride_tricks.sliding_window_view(pdf["x"].to_numpy(dtype=float), nfft)[::step][:SEGMENTS]
+        psd = np.abs(np.fft.rfft(window * cut, axis=1)) ** 2 / scale
+        psd[:, 1:half] *= 2.0
+        count, k = len(cut), np.arange(half + 1)
+        segment = int(pdf["run"].iloc[0]) * SEGMENTS + np.arange(count)
         return pd.DataFrame(
             {
                 "meter_id": pdf["meter_id"].iloc[0],
-                "segment": seg,
-                "segment_start": pdf["ts"].iloc[0],
-                "k": k.astype(np.int32),
-                "freq_per_min": fs * k / nfft,
-                "psd": psd,
+                "segment": np.repeat(segment, half + 1).astype(np.int32),
+                "segment_start": np.repeat(pdf["ts"].to_numpy()[::step][:count], half + 1),
+                "k": np.tile(k, count).astype(np.int32),
+                "freq_per_min": np.tile(fs * k / nfft, count),
+                "psd": psd.ravel(),
             }
         )
 
-    return members.groupBy("meter_id", "segment").applyInPandas(per_segment, schema)
+    return members.groupBy("meter_id", "run").applyInPandas(
+        per_run, "meter_id string, segment int, segment_start timestamp, k int, freq_per_min double, psd double"
+    )
 
 
 send_with_tasks(__name__)

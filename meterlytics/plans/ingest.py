@@ -1,7 +1,7 @@
 """Loading raw text logs into the readings store, once per file.
 
-**Store layout.**  Rows are Parquet partitioned by ``day``, ``source_file`` (the log's
-basename) and ``run`` (a fresh id per load attempt).  The ledger (``dt``, ``path``,
+**Store layout.**  Rows are Parquet partitioned by ``day``, with the columns ``source_file`` (the
+log's basename) and ``run`` (a fresh id per load attempt).  The ledger (``dt``, ``path``,
 ``basename``, plus the ``run`` that loaded the file) is the commit record: a file's rows
 count only when the ledger names their run.  A load that dies after writing rows but before
 its ledger entry leaves an uncommitted run that readers ignore, and the retry writes a new
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlytics.functions.columns import basename, day_of
-from meterlytics.sources.logs import parse_log_files, rejected_log_lines
+from meterlytics.sources.logs import log_measures, log_readings, parse_log_files, rejected_log_lines
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -33,6 +33,9 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+EMPTY_STORE = "meter_id string, ts timestamp, source_file string, run string, day date"
+
+
 def _missing(err: Exception) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
@@ -58,7 +61,13 @@ def seed_ledger(spark: SparkSession, entries: DataFrame, ledger: str) -> None:
 
 def read_store(spark: SparkSession, store: str, ledger: str) -> DataFrame:
     """Committed store rows: those whose ``(source_file, run)`` the ledger records."""
-    rows = spark.read.parquet(store)
+    try:
+        # Files differ in their measures; the store has them all.
+        rows = spark.read.option("mergeSchema", True).parquet(store)
+    except Exception as err:
+        if _missing(err):
+            return spark.createDataFrame([], EMPTY_STORE)
+        raise
     committed = read_ledger(spark, ledger).filter(F.col("run").isNotNull()).select(
         F.col("basename").alias("source_file"), "run"
     ).distinct()
@@ -72,19 +81,9 @@ def unseen_files(log_files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(known, "basename", "left_anti").select("path", "basename")
 
 
-def wide_rows(parsed: DataFrame, measures: list[str]) -> DataFrame:
-    """One store row per accepted log line: ``meter_id``, ``ts``, one column per measure."""
-    return (
-        parsed.groupBy("path", "line_no", "meter_id", "ts")
-        .pivot("measure", measures)
-        .agg(F.first("value"))
-        .withColumn("day", day_of("ts"))
-    )
-
-
-def measures_in(parsed: DataFrame) -> list[str]:
-    """Measure names found in the logs' headers; bounded by the measure catalog."""
-    return sorted(r["measure"] for r in parsed.select("measure").distinct().collect())
+def _append_by_day(rows: DataFrame, store: str, *outer: str) -> None:
+    """Append rows to day folders; a day's rows share a few files, however many logs they are from."""
+    rows.withColumn("day", day_of("ts")).hint("rebalance", "day").write.mode("append").partitionBy(*outer, "day").parquet(store)
 
 
 def _generations(spark: SparkSession, store: str) -> list[int]:
@@ -102,7 +101,7 @@ def read_generation(spark: SparkSession, store: str) -> DataFrame:
     """Rows of a converted store: its newest generation."""
     found = _generations(spark, store)
     try:
-        rows = spark.read.parquet(store)
+        rows = spark.read.option("mergeSchema", True).parquet(store)
     except Exception as err:
         if _missing(err):
             return spark.createDataFrame([], "meter_id string, ts timestamp, day date")
@@ -125,18 +124,17 @@ def convert_logs_to_store(
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
-    parsed = parse_log_files(log_files)
-    measures = measures_in(parsed)
+    measures = log_measures(log_files)
     existing = _generations(spark, store)
     generation = time.time_ns() if mode == "replace" or not existing else existing[-1]
     if measures:
-        rows = wide_rows(parsed, measures).drop("path", "line_no").withColumn("generation", F.lit(generation).cast("long"))
-        rows.write.mode("append").partitionBy("generation", "day").parquet(store)
+        rows = log_readings(log_files, measures).drop("path").withColumn("generation", F.lit(generation).cast("long"))
+        _append_by_day(rows, store, "generation")
     if generation not in existing:
         spark.range(1).select(F.lit(generation).cast("long").alias("generation")).write.mode("append").parquet(f"{store}.generations")
     if quarantine:
         rejected_log_lines(log_files).write.mode("append").parquet(quarantine)
-    return parsed
+    return parse_log_files(log_files)
 
 
 def load_files(
@@ -153,16 +151,10 @@ def load_files(
     commit the run by appending one ledger entry per file.  Returns the run id."""
     run = uuid.uuid4().hex
     files = log_files.join(taken.select("path"), "path", "left_semi")
-    parsed = parse_log_files(files)
-    measures = measures_in(parsed)
+    measures = log_measures(files)
     if measures:
-        rows = (
-            wide_rows(parsed, measures)
-            .withColumn("source_file", basename("path"))
-            .withColumn("run", F.lit(run))
-            .drop("path", "line_no")
-        )
-        rows.write.mode("append").partitionBy("day", "source_file", "run").parquet(store)
+        rows = log_readings(files, measures).withColumns({"source_file": basename("path"), "run": F.lit(run)})
+        _append_by_day(rows.drop("path"), store)
     if quarantine:
         rejected_log_lines(files).withColumn("run", F.lit(run)).write.mode("append").parquet(quarantine)
     stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

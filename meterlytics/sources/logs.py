@@ -10,10 +10,12 @@ size; files spread over the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlytics.functions.columns import basename
+from meterlytics.functions.columns import basename, clean
 from meterlytics.sources.xml import number
 
 LOG_TIME_FORMAT = "d/M/yyyy H:m:s"
@@ -69,6 +71,10 @@ def _field(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
+def _meter() -> Column:
+    return F.when(F.array_contains(F.col("header"), "SN"), _field("SN")).otherwise(F.col("meter_from_name"))
+
+
 def _line_ts() -> Column:
     return F.try_to_timestamp(F.concat_ws(" ", _field("Date"), _field("Time")), F.lit(LOG_TIME_FORMAT))
 
@@ -111,12 +117,34 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
     lines = _data_lines(log_files).filter(line_reject_reason().isNull())
     skip = F.array(*[F.lit(c) for c in NON_MEASURE_COLUMNS])
     pairs = F.filter(F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("f")), lambda p: ~F.array_contains(skip, p["h"]))
-    has_sn = F.array_contains(F.col("header"), "SN")
-    meter = F.when(has_sn, _field("SN")).otherwise(F.col("meter_from_name"))
     return lines.select(
         "path",
         "line_no",
-        meter.alias("meter_id"),
+        _meter().alias("meter_id"),
         _line_ts().alias("ts"),
         F.inline(pairs),
     ).select("path", "line_no", "meter_id", "ts", _measure_name(F.col("h")).alias("measure"), number(F.col("f")).alias("value"))
+
+
+def log_measures(log_files: DataFrame) -> list[str]:
+    """Measure names in the files' header lines; bounded by the measure catalog."""
+    first = F.regexp_replace(F.substring_index("content", "\n", 1), "^\\uFEFF|\r$", "")
+    names = log_files.select(F.explode(F.split(first, ";", -1)).alias("h")).select(F.trim("h").alias("h")).distinct()
+    found = names.filter((F.col("h") != "") & ~F.col("h").isin(*NON_MEASURE_COLUMNS)).select(_measure_name(F.col("h")).alias("m"))
+    return sorted({r["m"] for r in found.collect()})
+
+
+def log_readings(log_files: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Logs in the shape of readings: one row per accepted data line with ``path``, ``meter_id``,
+    ``ts`` and a column per measure, NULL where the file's header lacks it."""
+    lines = _data_lines(log_files).filter(line_reject_reason().isNull())
+    lines = lines.withColumn("_names", F.transform("header", _measure_name))
+    place = {m: F.array_position("_names", m).cast("int") for m in measures}
+    values = [number(F.when(at > 0, F.try_element_at("fields", at))).alias(m) for m, at in place.items()]
+    return lines.select("path", _meter().alias("meter_id"), _line_ts().alias("ts"), *values)
+
+
+def as_readings(source: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``meter_id``, ``ts`` and the measures, from raw log files or from a stored readings table."""
+    rows = log_readings(source, measures) if "content" in source.columns else source
+    return rows.select("meter_id", "ts", *[clean(m).alias(m) for m in measures])

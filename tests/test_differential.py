@@ -132,9 +132,9 @@ def test_throttle_small_chunks_and_dense_times(spark):
     assert held["accepted_ts"].notna().all() and len(held) == len(rows)
 
 
-@pytest.mark.parametrize("one_task_length", [1 << 20, 0])
-def test_power_spectrum_matches_numpy(spark, readings, series, one_task_length):
-    got = power_spectrum(readings, "PSYS", 5.0, one_task_length=one_task_length).toPandas()
+@pytest.mark.parametrize("group_values", [1 << 18, 64])
+def test_power_spectrum_matches_numpy(spark, readings, series, group_values):
+    got = power_spectrum(readings, "PSYS", 5.0, group_values=group_values).toPandas()
     for meter, grp in series.dropna(subset=["x"]).groupby("meter_id"):
         x = grp["x"].to_numpy()
         want = np.abs(np.fft.fft(x)) ** 2
@@ -164,6 +164,12 @@ def test_spectrogram_matches_numpy(spark, readings, series):
     assert checked > 0
 
 
+def test_quantiles_of_repeated_values(spark):
+    long = spark.range(200_000).select(F.lit("a").alias("key"), F.when(F.col("id") % 4 == 0, F.col("id") % 3).otherwise(7).cast("double").alias("v"))
+    got = exact_quantiles(long, ["key"], "v", [0.1, 0.25, 0.5, 1.0]).first()["_q"]
+    np.testing.assert_allclose(got, np.quantile(long.toPandas()["v"], [0.1, 0.25, 0.5, 1.0]))
+
+
 def test_exact_quantiles_match_numpy(spark, readings):
     long = readings.select("meter_id", F.nanvl("V1N", F.lit(None).cast("double")).alias("v"))
     got = exact_quantiles(long, ["meter_id"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], accuracy=50).toPandas()
