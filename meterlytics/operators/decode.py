@@ -38,13 +38,15 @@ def _covers(addr: Column, n: Column | int) -> Column:
 
 
 def _word(offset: Column) -> Column:
-    """Word at a 0-based position in ``words``, as a long."""
-    return F.element_at(F.col("words"), (offset + 1).cast("int")).cast("long")
+    """Word at a 0-based position in ``words``, as a long; NULL outside the frame."""
+    return F.get("words", offset.cast("int")).cast("long")
 
 
 def join_words(addr: Column, n: Column) -> Column:
     """Words ``[addr, addr + n)`` joined big-endian into an unsigned long."""
-    part = F.slice(F.col("words"), (addr - F.col("start_addr") + 1).cast("int"), n.cast("int"))
+    # Spark may evaluate this for frames that don't cover the address, where a start below 1 is an error.
+    start = F.greatest(addr - F.col("start_addr") + 1, F.lit(1))
+    part = F.slice(F.col("words"), start.cast("int"), n.cast("int"))
     return F.aggregate(part, F.lit(0).cast("long"), lambda acc, w: acc * 65536 + w.cast("long"))
 
 

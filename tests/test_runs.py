@@ -44,7 +44,7 @@ def test_merge_keeps_each_different_row_once(spark):
 
 def test_statement_across_a_reset(spark):
     defs = spark.createDataFrame(
-        [(1, "kWhSYS_imp", 10, 1, False, 1.0, None), (2, "kWh SYS_exp", 20, 1, False, 1.0, None)],
+        [(1, "kWhSYS_imp", 10, 1, False, 1.0, 100), (2, "kWh SYS_exp", 20, 1, False, 1.0, 200)],
         "api_no int, csv_code string, int_addr int, int_words int, signed boolean, divisor double, float_addr int",
     )
     reads = [(1, 10, 1000), (20, 10, 3000), (20, 10, 3000), (40, 10, 3500), (50, 10, 200), (50, 20, 9)]
