@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.llm.components import connected_components
+from meterlytics.llm.names import unused
 from meterlytics.llm.words import SLICE_BYTES, Texts, joined, mixed, room, slices, texts_of, windows, words_of
 from meterlytics.session import new_work_dir
 from meterlytics.sources.tables import table_path
@@ -219,8 +220,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, miss:
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its class; rows without doc_id stay."""
-    dropped = similar_documents(docs, **options).filter("doc_id <> class_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    (gone,) = unused(docs, "_id")
+    dropped = similar_documents(docs, **options).filter("doc_id <> class_id").select(F.col("doc_id").alias(gone))
+    return docs.join(dropped, F.col("doc_id") == F.col(gone), "left_anti")
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:

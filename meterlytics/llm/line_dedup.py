@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlytics.llm.names import unused
 from meterlytics.llm.words import Texts, fingerprints, mixed, slices, windows
 from meterlytics.sources.tables import table_path
 
@@ -54,22 +55,24 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
     The first is the one in the smallest doc_id, then at the earliest place. A chunk goes only if its
     bytes equal the first one's. All rows stay, a full copy with an empty text; ``removed_bytes``
     and ``removed_chunks`` are added. NULL texts stay NULL. Rows without doc_id are left as they
-    are, and rows that repeat a doc_id count as one document.
+    are, and rows that repeat a doc_id count as one document. Earlier columns named like the two
+    added ones are replaced; all others stay as they are.
     """
-    rows = docs.withColumn("_id", F.col("doc_id")).withColumn("text", F.col("text").cast("string"))
-    chunks = _chunks(rows.select("_id", "text").filter("_id is not null and text is not null"), mean_lines)
+    rows = docs.select(F.col("doc_id").alias("_id"), F.col("text").cast("string").alias("text"))
+    of, places = unused(docs, "_of", "_marks")
+    chunks = _chunks(rows.filter("_id is not null and text is not null"), mean_lines)
     firsts = chunks.groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "at", "size")).alias("first")).filter("n > 1").select("code", "first.*")
     known = firsts.select("code", F.col("_id").alias("_first"), F.col("at").alias("first_at"), "size")
     text = F.expr("substring(cast(text as binary), cast(first_at + 1 as int), cast(size as int))")
-    known = known.join(rows.select("_id", "text"), F.col("_first") == F.col("_id")).select(F.col("code").alias("_code"), "_first", "first_at", text.alias("bytes"))
+    known = known.join(rows, F.col("_first") == F.col("_id")).select(F.col("code").alias("_code"), "_first", "first_at", text.alias("bytes"))
     later = chunks.join(known, (F.col("code") == F.col("_code")) & ~((F.col("_id") == F.col("_first")) & (F.col("at") == F.col("first_at"))))
-    marks = later.groupBy(F.col("_id").alias("_of")).agg(F.collect_list(F.struct("at", "bytes")).alias("_marks"))
-    found = rows.join(marks, F.col("_id") == F.col("_of"), "left").drop("_id", "_of")
+    marks = later.groupBy(F.col("_id").alias(of)).agg(F.collect_list(F.struct("at", "bytes")).alias(places))
+    found = docs.withColumn("text", F.col("text").cast("string")).join(marks, F.col("doc_id") == F.col(of), "left").drop(of)
     schema = docs.withColumn("text", F.col("text").cast("string")).withColumns({"removed_bytes": F.lit(0).cast("long"), "removed_chunks": F.lit(0).cast("long")}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, marks = batch.column("text"), batch.column("_marks")
+            texts, marks = batch.column("text"), batch.column(places)
             new, size, count = texts.to_pylist(), np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             for i in np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False)):
                 raw, parts, done = (new[i] or "").encode(), [], 0

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlytics.llm.names import unused
 from meterlytics.llm.tokens import Encoder
 from meterlytics.llm.words import slices
 from meterlytics.session import new_work_dir
@@ -134,18 +135,20 @@ def evolve(lengths: list[int], seeds: list[list[list[int]]], capacity: int, rng:
 def pack(pieces: DataFrame, capacity: int = 1024, block: int = 4096, islands: int = 3, epochs: int = 2) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and the ``offset`` of each piece in its sequence.
 
-    ``length`` must lie between 1 and ``capacity``. All other columns stay as they are. The pieces
+    ``length`` must lie between 1 and ``capacity``. Earlier columns of these two
+    names are replaced, and all others stay as they are. The pieces
     are first written to the shared work folder, so that lost executors don't cause them to be made again.
     """
     spark = pieces.sparkSession
     folder = new_work_dir(spark, "pieces")
-    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    row, at, sequence, place = unused(pieces, "_row", "_at", "_sequence", "_place")
+    pieces.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     stored = spark.read.parquet(folder)
     small = stored.filter(F.col("length") < capacity)
     count = max(1, -(-small.count() // block))
     blocks = (
-        small.groupBy(F.pmod(F.xxhash64("_row"), F.lit(count)).alias("block"))
-        .agg(F.array_sort(F.collect_list(F.struct("_row", "length"))).alias("items"))
+        small.groupBy(F.pmod(F.xxhash64(row), F.lit(count)).alias("block"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col(row).alias("_row"), "length"))).alias("items"))
         .select("block", F.col("items._row").alias("rows"), F.col("items.length").alias("lengths"), F.array().cast("array<array<int>>").alias("elites"))
     )
     schema = "block long, island int, rows array<long>, lengths array<long>, bins array<int>, cost long"
@@ -185,10 +188,11 @@ def pack(pieces: DataFrame, capacity: int = 1024, block: int = 4096, islands: in
                 offset = before - np.repeat(before[first], np.diff(np.append(np.flatnonzero(first), len(order))))
                 yield pd.DataFrame({"_at": np.asarray(r.rows)[order], "sequence_id": (int(r.block) << 24) + bins[order], "offset": offset})
 
-    best = blocks.select("block", "rows", "lengths", F.col("elites")[0].alias("bins")).mapInPandas(places, "_at long, sequence_id long, offset long")
-    placed = stored.join(best, F.col("_row") == F.col("_at"), "left")
+    best = blocks.select("block", "rows", "lengths", F.col("elites")[0].alias("bins")).mapInPandas(places, "_at long, sequence_id long, offset long").toDF(at, sequence, place)
+    placed = stored.join(best, F.col(row) == F.col(at), "left")
     # A full piece is a sequence of its own.
-    return placed.select(*pieces.columns, F.coalesce("sequence_id", -1 - F.col("_row")).alias("sequence_id"), F.coalesce("offset", F.lit(0)).alias("offset"))
+    kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    return placed.select(*kept, F.coalesce(sequence, -1 - F.col(row)).alias("sequence_id"), F.coalesce(place, F.lit(0)).alias("offset"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: list[str], max_rows: int
     """
     chosen = labels.filter("doc_id is not null and label is not null").select(F.col("doc_id").alias("_id"), F.col("label").cast("int").alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_rows)
-    rows = _inputs(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")), metadata, F.col("_label"))
+    rows = _inputs(docs, metadata, F.col("doc_id").alias("_doc")).join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).drop("_doc", "_id")
     names = [f"_m{i}" for i in range(len(metadata))]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
