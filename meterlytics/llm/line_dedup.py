@@ -1,12 +1,13 @@
 """Removal of passages of several lines that many documents share.
 
-Lines are grouped into chunks whose borders depend only on the lines around them: a line ends a
-chunk if a hash of it and the line before says so. A passage therefore falls into the same
-chunks wherever it stands, and a line put in or taken out changes only the chunks next to it.
+Every two neighbouring lines with text are looked up together. A passage that stands earlier is
+found whole, however short it is and whatever surrounds it, because each of its lines has a
+neighbour from the same passage.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,58 +16,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.llm.names import unused
-from meterlytics.llm.words import Texts, fingerprints, mixed, slices, windows
+from meterlytics.llm.words import NOT_SPACE, Texts, slices
 from meterlytics.sources.tables import table_path
 
 
-def chunk_spans(texts: Texts, mean_lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first byte and end of each chunk of two lines or more."""
+def line_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first byte and end of every two lines with only blank ones between them."""
     data, offsets = texts
     cut = np.zeros(len(data) + 1, bool)
     cut[1:] = data == 10
     cut[offsets] = True
     starts = np.flatnonzero(cut[:-1])
     ends = np.append(starts, len(data))[1:]
+    if len(starts):
+        full = np.logical_or.reduceat(NOT_SPACE[data], starts)
+        starts, ends = starts[full], ends[full]
+    # The line feed at a line's end doesn't count: the last line of a text may lack it.
+    ends = ends - (data[ends - 1] == 10)
     own = np.searchsorted(offsets, starts, side="right") - 1
-    # The line feed at a line's end isn't part of its hash: the last line of a text may lack it.
-    codes = fingerprints(data, starts, ends - (data[ends - 1] == 10))
-    last = np.append(own[1:] != own[:-1], True)[: len(own)]
-    last[1:] |= (mixed(windows(codes, 2)) % np.uint64(mean_lines) == 0) & (own[1:] == own[:-1])
-    stop = np.flatnonzero(last)
-    start = np.append(0, stop + 1)[: len(stop)]
-    several = stop > start
-    return own[start[several]], starts[start[several]], ends[stop[several]]
+    first = np.flatnonzero(own[1:] == own[:-1])
+    return own[first], starts[first], ends[first + 1]
 
 
-def _chunks(rows: DataFrame, mean_lines: int) -> DataFrame:
+def _digest(raw: bytes) -> bytes:
+    return hashlib.blake2b(raw, digest_size=16).digest()
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
-            own, start, end = chunk_spans(texts, mean_lines)
-            bare = end - (texts.data[end - 1] == 10)
-            codes = fingerprints(texts.data, start, bare).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("_id").take(pa.array(own)), *map(pa.array, (start - texts.offsets[own], bare - start, codes))], names=["_id", "at", "size", "code"])
+            own, start, end = line_pairs(texts)
+            raw = memoryview(texts.data)
+            codes = [_digest(raw[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column("_id").take(pa.array(own)), pa.array(start - texts.offsets[own]), pa.array(end - start), pa.array(codes, pa.binary())], names=["_id", "at", "size", "code"])
 
-    return rows.mapInArrow(run, f"_id {rows.schema['_id'].dataType.simpleString()}, at long, size long, code long")
+    return rows.mapInArrow(run, f"_id {rows.schema['_id'].dataType.simpleString()}, at long, size long, code binary")
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
-    """``docs`` with every repeated chunk taken out of ``text``, except its first occurrence.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` without the lines that stand earlier together with a line next to them.
 
-    The first is the one in the smallest doc_id, then at the earliest place. A chunk goes only if its
-    bytes equal the first one's. All rows stay, a full copy with an empty text; ``removed_bytes``
-    and ``removed_chunks`` are added. NULL texts stay NULL. Rows without doc_id are left as they
-    are, and rows that repeat a doc_id count as one document. Earlier columns named like the two
-    added ones are replaced; all others stay as they are.
+    Earlier is in a smaller doc_id, or before in the same text; so the first copy of every line stays.
+    Blank lines don't count as neighbours. They go with the lines around them, and where nothing
+    else would be left. Two lines and what is between them must have equal bytes, by a digest of 16
+    bytes. All rows stay, a full copy of several lines with an empty text; ``removed_bytes`` and
+    ``removed_chunks`` (pairs of lines that stand earlier) are added. NULL texts stay NULL. Rows without doc_id are left as they are,
+    and rows that repeat a doc_id count as one document. Earlier columns named like the two added
+    ones are replaced; all others stay as they are.
     """
     rows = docs.select(F.col("doc_id").alias("_id"), F.col("text").cast("string").alias("text"))
     of, places = unused(docs, "_of", "_marks")
-    chunks = _chunks(rows.filter("_id is not null and text is not null"), mean_lines)
-    firsts = chunks.groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "at", "size")).alias("first")).filter("n > 1").select("code", "first.*")
-    known = firsts.select("code", F.col("_id").alias("_first"), F.col("at").alias("first_at"), "size")
-    text = F.expr("substring(cast(text as binary), cast(first_at + 1 as int), cast(size as int))")
-    known = known.join(rows, F.col("_first") == F.col("_id")).select(F.col("code").alias("_code"), "_first", "first_at", text.alias("bytes"))
-    later = chunks.join(known, (F.col("code") == F.col("_code")) & ~((F.col("_id") == F.col("_first")) & (F.col("at") == F.col("first_at"))))
-    marks = later.groupBy(F.col("_id").alias(of)).agg(F.collect_list(F.struct("at", "bytes")).alias(places))
+    pairs = _pairs(rows.filter("_id is not null and text is not null"))
+    firsts = pairs.groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "at")).alias("first")).filter("n > 1")
+    firsts = firsts.select(F.col("code").alias("_code"), F.col("first._id").alias("_first"), F.col("first.at").alias("first_at"))
+    later = pairs.join(firsts, (F.col("code") == F.col("_code")) & ~((F.col("_id") == F.col("_first")) & (F.col("at") == F.col("first_at"))))
+    marks = later.groupBy(F.col("_id").alias(of)).agg(F.collect_set(F.struct("at", "size", "code")).alias(places))
     found = docs.withColumn("text", F.col("text").cast("string")).join(marks, F.col("doc_id") == F.col(of), "left").drop(of)
     schema = docs.withColumn("text", F.col("text").cast("string")).withColumns({"removed_bytes": F.lit(0).cast("long"), "removed_chunks": F.lit(0).cast("long")}).schema
 
@@ -77,16 +81,19 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
             for i in np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False)):
                 raw, parts, done = (new[i] or "").encode(), [], 0
                 for m in sorted(marks[int(i)].as_py(), key=lambda m: m["at"]):
-                    at, stop = m["at"], m["at"] + len(m["bytes"])
-                    if at < done or raw[at:stop] != m["bytes"]:
+                    at, stop = m["at"], m["at"] + m["size"]
+                    # Another text with the same doc_id may have other lines here.
+                    if _digest(raw[at:stop]) != m["code"]:
                         continue
                     stop += raw[stop : stop + 1] == b"\n"
                     parts.append(raw[done:at])
-                    size[i] += stop - at
                     count[i] += 1
-                    done = stop
+                    done = max(done, stop)
                 if count[i]:
-                    new[i] = b"".join([*parts, raw[done:]]).decode()
+                    left = b"".join([*parts, raw[done:]])
+                    left = left if left.strip(b" \t\n\v\f\r") else b""
+                    size[i] = len(raw) - len(left)
+                    new[i] = left.decode()
             columns = {**{n: batch.column(n) for n in batch.schema.names}, "text": pa.array(new, pa.string()), "removed_bytes": pa.array(size), "removed_chunks": pa.array(count)}
             yield pa.RecordBatch.from_pydict({f.name: columns[f.name] for f in schema})
 

@@ -59,6 +59,35 @@ def test_line_chunks_keep_one_copy(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_short_shared_passages_go(spark):
+    rng = random.Random(6)
+    line = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(4))
+    docs: list[tuple[int, str]] = []
+    for i in range(120):  # runs of two to five lines of earlier texts between new lines, and full copies
+        own = [line() for _ in range(6)]
+        if i % 3 == 1:
+            earlier = rng.choice(docs)[1].split("\n")
+            at = rng.randrange(len(earlier) - 1)
+            own[3:3] = earlier[at : at + rng.randrange(2, 6)]
+        docs.append((i, docs[i - 2][1] if i % 10 == 9 else "\n".join(own)))
+    docs += [(200, "same\n" * 5), (201, "\n\n" + docs[0][1].replace("\n", "\n\n")), (202, docs[5][1] + "\n\n"), (203, docs[0][1].split("\n")[0] + "\n\nnew")]
+    seen, want = set(), {}
+    for i, text in docs:
+        lines = [x for x in re.findall(r"[^\n]*\n|[^\n]+$", text)]
+        full = [k for k, x in enumerate(lines) if x.strip()]
+        gone: set[int] = set()
+        for a, b in zip(full, full[1:]):
+            key = "".join(lines[a : b + 1]).removesuffix("\n")
+            if key in seen:
+                gone.update(range(a, b + 1))
+            seen.add(key)
+        left = "".join(x for k, x in enumerate(lines) if k not in gone)
+        want[i] = left if left.strip() or not gone else ""
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == want
+    assert all(got[i] == "" for i in range(9, 120, 10)) and got[200] == "same\n" and got[203] == docs[-1][1]
+
+
 def test_licences(spark):
     header = """/* Licensed under the Apache License, Version 2.0 (the "License");
  * you may not use this file except in compliance
