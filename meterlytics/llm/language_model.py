@@ -25,6 +25,8 @@ END = np.uint64(0x656E64)
 SPELLINGS = 64
 #: Weights that are averaged together.
 PART = 1 << 13
+#: Words that a task trains on in a round, about.
+TASK_WORDS = 2_000_000
 
 
 class Counts(NamedTuple):
@@ -113,16 +115,15 @@ def _numbered(counts: Counts, codes: np.ndarray, spelling: np.ndarray) -> tuple[
 
 
 def learn(docs: DataFrame, counts: Counts, size: int, classes: int, rounds: int, workers: int) -> tuple[Network, Vocabulary]:
-    """Train on a sixteenth of ``docs`` plus about two million words, another part in each round.
+    """Train on every row of ``docs`` once, another part of them in each round.
 
-    Each of ``workers`` tasks trains on its documents from the same weights; the weights are
-    averaged by words read. All other numbers of the model come from all documents.
+    Each task of a round trains on its documents from the same weights; the weights are averaged
+    by words read. There are ``workers`` tasks, or more where they would read over ``TASK_WORDS``.
     """
     spark = docs.sparkSession
     vocabulary, weights = _vocabulary(counts, classes)
     net = new_network(vocabulary, weights, size)
-    share = min(1.0, 1 / 16 + 2e6 / max(counts.tokens, 1))
-    parts = int(round(1e6 * share / rounds))
+    tasks = max(workers, -(-counts.tokens // (rounds * TASK_WORDS)))
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((tuple(net), tuple(vocabulary), tuple(counts)))
 
@@ -156,9 +157,8 @@ def learn(docs: DataFrame, counts: Counts, size: int, classes: int, rounds: int,
             moved = np.stack([np.frombuffer(b.as_py(), np.float32) for b in rows.column("moved")])
             return pa.table({"part": rows.column("part").slice(0, 1), "moved": pa.array([(n / n.sum() @ moved).astype(np.float32).tobytes()], pa.binary())})
 
-        at = F.pmod(F.xxhash64("_id"), F.lit(1_000_000))
-        chosen = docs.filter((at >= number * parts) & (at < (number + 1) * parts))
-        moved = chosen.repartition(workers, F.xxhash64("_id", F.lit(1))).sortWithinPartitions("_id").select("text").mapInArrow(run, "part long, n long, moved binary")
+        chosen = docs.filter(F.pmod(F.xxhash64("_id", "text"), F.lit(rounds)) == number)
+        moved = chosen.repartition(tasks, F.xxhash64("_id", "text", F.lit(1))).sortWithinPartitions("_id", "text").select("text").mapInArrow(run, "part long, n long, moved binary")
         found = sorted(moved.groupBy("part").applyInArrow(total, "part long, moved binary").collect())
         if found:
             step = np.split(np.frombuffer(b"".join(r["moved"] for r in found), np.float32), np.cumsum([a.size for a in net])[:-1])

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from meterlytics.llm.language_model import score_texts
+from meterlytics.llm.language_model import _summary, _vocabulary, count_words, learn, score_texts
 from meterlytics.llm.recurrent import Vocabulary, new_network, score, train
 
 
@@ -48,6 +48,16 @@ def test_probabilities_sum_to_one_and_learning_helps():
     assert score(learned, vocabulary, words, bounds).sum() > 0.1 * score(net, vocabulary, words, bounds).sum()
 
 
+def test_every_document_reaches_the_weights(spark):
+    docs = spark.createDataFrame([(i if i % 9 else None, f"own{i} " * 6) for i in range(80)], "_id long, text string")
+    counts = _summary(count_words(docs), 256, 1000)
+    vocabulary, weights = _vocabulary(counts, 8)
+    before = new_network(vocabulary, weights, 8).inputs
+    # As many words as in a large corpus, of which these documents are a part.
+    after = learn(docs, counts._replace(tokens=100_000_000), 8, 8, 3, 4)[0].inputs
+    assert (before[1:81] != after[1:81]).any(axis=1).all()  # number 0, the end of a text, is never read
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(empty, F.lit(True)).count() == 0
