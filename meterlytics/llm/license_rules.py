@@ -27,14 +27,16 @@ SENTENCES = {
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd_source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_endorse",
-    "this work is licensed under the gnu general public license version 3": "gpl3",
-    "licensed under the gnu general public license version 3": "gpl3",
-    "spdx license identifier gpl 3 0 only": "gpl3",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_later",
-    "licensed under cc by nc 4 0": "cc_by_nc4",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc_by_nc4",
-    "licensed under cc by 4 0": "cc_by4",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc_by4",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "released under the isc license": "isc",
+    "licensed under the isc license": "isc",
+    "spdx license identifier isc": "isc",
+    # The notice says "v. 2.0", where a sentence seems to end.
+    "this source code form is subject to the terms of the mozilla public license v": "mpl2",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2",
+    "licensed under the mozilla public license version 2 0": "mpl2",
+    "spdx license identifier mpl 2 0": "mpl2",
     "all rights reserved": "reserved",
 }
 
@@ -45,22 +47,68 @@ RULES = (
     (("bsd_grant", "bsd_source", "bsd_binary"), "BSD-2-Clause"),
     (("mit_grant", "mit_notice"), "MIT"),
     (("apache2", "apache2_comply"), "Apache-2.0"),
-    (("gpl3_later",), "GPL-3.0-or-later"),
-    (("apache2",), "Apache-2.0"),
-    (("mit",), "MIT"),
-    (("gpl3",), "GPL-3.0-only"),
-    (("cc_by_nc4",), "CC-BY-NC-4.0"),
-    (("cc_by4",), "CC-BY-4.0"),
-    (("reserved",), "All rights reserved"),
 )
 
+#: Identifiers that state a licence by themselves, where no rule has used them up.
+ALONE = {"apache2": "Apache-2.0", "mit": "MIT", "isc": "ISC", "mpl2": "MPL-2.0", "reserved": "All rights reserved"}
+
+
+def _add_gnu(name: str, short: str, version: str) -> None:
+    """Notices of one version of a GNU licence, with and without later ones.
+
+    They begin "This program is free software" or with another name, and a colon or semicolon
+    ends that part; some have a comma there.
+    """
+    number, key = version.replace(".", " "), f"{short}{version.replace('.', '_')}"
+    full = version if "." in version else f"{version}.0"
+    terms, by = "you can redistribute it and or modify it under the terms of", "as published by the free software foundation"
+    later = [f"{terms} the {name} {by} either version {number}{of} or at your option any later version" for of in (" of the license", "")]
+    only = [f"{terms} the {name} {by} version {number}{of}" for of in (" of the license", "")]
+    only += [f"{terms} the {name} version {number} {by}", f"{terms} version {number} of the {name} {by}"]
+    for kind, suffix, notices in (("_later", "or later", later), ("", "only", only)):
+        own = [start + x for x in notices for start in ("", "this program is free software ", "this library is free software ")]
+        end = " or later" if kind else ""
+        own += [f"{start}licensed under the {name} version {number}{end}" for start in ("", "this work is ")]
+        own.append(f"spdx license identifier {short} {full.replace('.', ' ')} {suffix}")
+        SENTENCES.update(dict.fromkeys(own, key + kind))
+        ALONE[key + kind] = f"{short.upper()}-{full}-{suffix.replace(' ', '-')}"
+
+
+def _add_creative_commons(kind: str, short: str, version: str, region: str) -> None:
+    key, number = f"cc_{short.replace(' ', '_')}{version[0]}", version.replace(".", " ")
+    own = [f"this work is licensed under {a} creative commons {kind} {number} {region} license" for a in ("a", "the")]
+    own += [f"{start}cc {short} {number}" for start in ("licensed under ", "this work is licensed under ")]
+    SENTENCES.update(dict.fromkeys([*own, f"spdx license identifier cc {short} {number}"], key))
+    ALONE[key] = f"CC-{short.upper().replace(' ', '-')}-{version}"
+
+
+for _name, _short, _versions in (
+    ("gnu general public license", "gpl", ("2", "3")),
+    ("gnu lesser general public license", "lgpl", ("2", "2.1", "3")),
+    ("gnu library general public license", "lgpl", ("2",)),
+    ("gnu affero general public license", "agpl", ("3",)),
+):
+    for _version in _versions:
+        _add_gnu(_name, _short, _version)
+_add_creative_commons("attribution noncommercial", "by nc", "4.0", "international")
+_add_creative_commons("attribution sharealike", "by sa", "4.0", "international")
+_add_creative_commons("attribution sharealike", "by sa", "3.0", "unported")
+_add_creative_commons("attribution", "by", "4.0", "international")
+
 #: Every known sentence holds one of these.
 _HINT = "(?i)licen[sc]e|permission|redistribut|free software|rights reserved"
 
 
+#: Ends of sentences. GNU notices go on after "Foundation;" and SPDX lines after "Identifier:".
+_ENDS = r"(?i)[.!?]+(?=\s|$)|(?<!foundation|identifier)[;:]+(?=\s|$)|\n\s*\n"
+
+
+def _look_up(known: dict[str, str], key: Column) -> Column:
+    return F.try_element_at(F.create_map(*(F.lit(x) for pair in known.items() for x in pair)), key)
+
+
 def _identifier(sentence: Column) -> Column:
-    known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
+    return _look_up(SENTENCES, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
 
 
 def _identifiers(text: Column) -> Column:
@@ -71,7 +119,7 @@ def _identifiers(text: Column) -> Column:
         whole = _identifier(sentence)
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(F.split(sentence, r"\n"), _identifier))
 
-    return F.filter(F.flatten(F.transform(F.split(text, r"[.!?;:]+(?=\s|$)|\n\s*\n"), of)), lambda x: x.isNotNull())
+    return F.filter(F.flatten(F.transform(F.split(text, _ENDS), of)), lambda x: x.isNotNull())
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -89,7 +137,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         pattern = "|".join(parts) + "|"
         found.append(F.when(F.contains(f"_rest{k}", F.lit("|" + pattern)), F.lit(RULES[k][1])))
         rest = F.replace(F.col(f"_rest{k}"), F.lit(pattern), F.lit("-|"))
-    return rows.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))).alias("licenses"), "sentences")
+    alone = F.transform(F.split(rest, r"\|"), lambda x: _look_up(ALONE, x))
+    return rows.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.concat(F.array(*found), alone)))).alias("licenses"), "sentences")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,51 @@ modification, are permitted provided that the following conditions are met:
     texts = [None, "", "no terms here", header, "a | b\nReleased under the MIT License.\nmore", "All rights reserved", "ALL RIGHTS RESERVED! Licensed under CC BY-NC 4.0.", "A licence to all rights reserved seats", bsd]
     got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, found string")).collect()}
     assert got == {0: [], 1: [], 2: [], 3: ["Apache-2.0"], 4: ["MIT"], 5: ["All rights reserved"], 6: ["All rights reserved", "CC-BY-NC-4.0"], 7: [], 8: ["BSD-2-Clause"]}
+
+
+def test_official_notices(spark):
+    gnu = """{0} is free software{1} you can redistribute it and/or modify
+    it under the terms of the GNU {2} License as published by
+    the Free Software Foundation{3} either version {4} of the License, or
+    (at your option) any later version.
+
+    {0} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {2} License for more details."""
+    notices = {
+        gnu.format("This program", ":", "General Public", ",", "3"): "GPL-3.0-or-later",
+        gnu.format("This program", ";", "General Public", ";", "2"): "GPL-2.0-or-later",
+        gnu.format("This library", ";", "Lesser General Public", ";", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("This library", ";", "Library General Public", ";", "2"): "LGPL-2.0-or-later",
+        gnu.format("Some Tool", ":", "Lesser General Public", ",", "3"): "LGPL-3.0-or-later",
+        gnu.format("This program", ":", "Affero General Public", ",", "3"): "AGPL-3.0-or-later",
+        """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.""": "GPL-2.0-only",
+        """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""": "MPL-2.0",
+        """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""": "ISC",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License. To view a copy of this license, visit": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "// SPDX-License-Identifier: GPL-3.0-only\nint x;": "GPL-3.0-only",
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""": "MIT",
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""": "BSD-3-Clause",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(docs).collect()}
+    assert got == {i: [name] for i, name in enumerate(notices.values())}
