@@ -145,22 +145,22 @@ def _passages(rows: DataFrame, window: int) -> DataFrame:
             raw = texts.data.tobytes()
             text = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[last + window - 1].tolist(), strict=True)]
             own, chosen = text_of[cut], pa.array(at[cut])
-            yield pa.RecordBatch.from_arrays([reference.take(chosen), block.take(chosen), tasks.take(chosen), part.column("_id").take(pa.array(own)), pa.array(first - words.bounds[own]), pa.array(text)], names=["reference", "block", "tasks", "_id", "at", "text"])
+            yield pa.RecordBatch.from_arrays([reference.take(chosen), block.take(chosen), tasks.take(chosen), *(part.column(c).take(pa.array(own)) for c in ("_id", "version")), pa.array(first - words.bounds[own]), pa.array(text)], names=["reference", "block", "tasks", "_id", "version", "at", "text"])
 
-    return rows.mapInArrow(run, f"reference {kind}, block long, tasks long, _id {kind}, at long, text string")
+    return rows.mapInArrow(run, f"reference {kind}, block long, tasks long, _id {kind}, version long, at long, text string")
 
 
 def _read(window: int):
     """Which windows of sorted passages occur earlier; those unknown to their reference by fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, automaton = None, Automaton()
+        group, automaton, before = None, Automaton(), None
         for batch in batches:
             if not batch.num_rows:
                 continue
             words = words_of(texts_of(batch.column("text")))
             groups = list(zip(*(batch.column(c).to_pylist() for c in ("reference", "block", "task")), strict=True))
-            later, starts = batch.column("later").to_pylist(), batch.column("at").to_pylist()
+            later, versions, starts = (batch.column(c).to_pylist() for c in ("later", "version", "at"))
             row, at, size, code = [], [], [], []
 
             def mark(i: int, start: int, seen: np.ndarray) -> None:
@@ -173,7 +173,7 @@ def _read(window: int):
 
             for i, key in enumerate(groups):
                 if key != group:
-                    group, automaton = key, Automaton()
+                    group, automaton, before = key, Automaton(), None
                 own = words.codes[words.bounds[i] : words.bounds[i + 1]]
                 if later[i]:
                     seen = np.array(automaton.match(own.tolist())[window - 1 :]) >= window
@@ -184,6 +184,9 @@ def _read(window: int):
                     size += [1] * len(new)
                     code += windows(own, window)[new].view(np.int64).tolist()
                     continue
+                if (versions[i], starts[i]) == before:
+                    continue  # the same passage of an equal row
+                before = versions[i], starts[i]
                 # Parts that the reference repeats itself aren't added again, so that a long text of
                 # one phrase has a small automaton.
                 for start in range(0, len(own) - window + 1, 1024):
@@ -193,7 +196,7 @@ def _read(window: int):
                         seen = np.array(automaton.add(part)[window - 1 :]) >= window
                     if key[2] == 0:
                         mark(i, starts[i] + start, seen)
-            yield pa.RecordBatch.from_arrays([batch.column("_id").take(pa.array(row, pa.int64())), pa.array(at, pa.int64()), pa.array(size, pa.int64()), pa.array(code, pa.int64())], names=["_id", "at", "size", "code"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row, pa.int64())) for c in ("_id", "version")), pa.array(at, pa.int64()), pa.array(size, pa.int64()), pa.array(code, pa.int64())], names=["_id", "version", "at", "size", "code"])
 
     return run
 
@@ -203,13 +206,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A word goes if a run of ``window`` words around it also starts earlier: in a smaller doc_id, or
     before it in the same text. Runs are judged on the texts as given. NULL, empty and shorter texts
-    lose nothing. Rows without doc_id are returned whole, and rows that repeat a doc_id count as one
-    document. ``window`` must be more than five.
+    lose nothing. Rows without doc_id are returned whole. Rows with equal doc_id and text count as one
+    document; other texts under the same doc_id are documents of their own, in the order of a hash.
+    ``window`` must be more than five.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "passages")
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(F.col("doc_id").alias("_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    version = F.xxhash64("text").alias("version")
     anchors = _anchor_places(rows.filter("_id is not null"), window)
     first = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "at")).alias("first")).filter("n > 1")
     first = first.select(F.col("anchor").alias("_anchor"), "n", F.col("first._id").alias("reference"), F.floor(F.col("first.at") / BLOCK).alias("block"))
@@ -219,18 +224,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     first = first.join(sizes, (F.col("reference") == F.col("_r")) & (F.col("block") == F.col("_b"))).drop("_r", "_b", "n")
     places = anchors.join(first, F.col("anchor") == F.col("_anchor")).groupBy(F.col("_id").alias("_of")).agg(F.collect_set(F.struct("anchor", "reference", "block", "tasks")).alias("places"))
 
-    passages = _passages(rows.join(places, F.col("_id") == F.col("_of")).select("_id", "text", "places"), window)
+    passages = _passages(rows.join(places, F.col("_id") == F.col("_of")).select("_id", version, "text", "places"), window)
     later = F.col("_id") != F.col("reference")
     task = F.when(later, F.array(F.pmod(F.xxhash64("_id"), F.col("tasks")))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))
-    passages = passages.select("reference", "block", F.explode(task).alias("task"), later.alias("later"), "_id", "at", "text")
-    found = passages.repartition("reference", "block", "task").sortWithinPartitions("reference", "block", "task", "later", "_id", "at").mapInArrow(_read(window), f"_id {kind}, at long, size long, code long")
+    passages = passages.select("reference", "block", F.explode(task).alias("task"), later.alias("later"), "_id", "version", "at", "text")
+    found = passages.repartition("reference", "block", "task").sortWithinPartitions("reference", "block", "task", "later", "_id", "version", "at").mapInArrow(_read(window), f"_id {kind}, version long, at long, size long, code long")
     found.write.parquet(f"{folder}/windows")
     found = spark.read.parquet(f"{folder}/windows")
 
-    unknown = found.filter("code is not null").select("_id", "at", "size", "code")
-    shared = unknown.groupBy(F.col("code").alias("_code")).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "at")).alias("first")).filter("n > 1")
-    repeated = unknown.join(shared, F.col("code") == F.col("_code")).filter(F.struct("_id", "at") > F.col("first")).select("_id", "at", "size")
-    marks = found.filter("code is null").select("_id", "at", "size").union(repeated).groupBy(F.col("_id").alias("_of")).agg(F.collect_list(F.struct("at", "size")).alias("marks"))
+    unknown = found.filter("code is not null")
+    shared = unknown.groupBy(F.col("code").alias("_code")).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "version", "at")).alias("first")).filter("n > 1")
+    repeated = unknown.join(shared, F.col("code") == F.col("_code")).filter(F.struct("_id", "version", "at") > F.col("first")).select("_id", "version", "at", "size")
+    marks = found.filter("code is null").select("_id", "version", "at", "size").union(repeated).groupBy(F.col("_id").alias("_of"), F.col("version").alias("_version")).agg(F.collect_list(F.struct("at", "size")).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
@@ -252,7 +257,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             n = np.diff(words.bounds)
             yield pa.RecordBatch.from_arrays([part.column("_id"), pa.array(n), pa.array(n - np.diff(np.searchsorted(keep, words.bounds))), pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    marked = rows.join(marks, F.col("_id") == F.col("_of"), "left").select("_id", "text", F.coalesce("marks", F.array().cast("array<struct<at:bigint,size:bigint>>")).alias("marks"))
+    marked = rows.join(marks, (F.col("_id") == F.col("_of")) & (F.xxhash64("text") == F.col("_version")), "left").select("_id", "text", F.coalesce("marks", F.array().cast("array<struct<at:bigint,size:bigint>>")).alias("marks"))
     return marked.mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
 

@@ -54,3 +54,12 @@ def test_plain_scan(spark, odd_texts, monkeypatch, readers):
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in remove_repeated_passages(rows).collect()}
     assert got == want
     assert remove_repeated_passages(rows.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_one_document(spark):
+    rng = random.Random(2)
+    text = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(60))
+    shared, alone, other = text(), text(), text()
+    rows = [(1, shared)] * 2 + [(2, alone)] * 3 + [(3, "x " + shared)] * 2 + [(3, other)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["kept"]) for r in got) == sorted((i, "x" if i == 3 and t != other else t) for i, t in rows)
