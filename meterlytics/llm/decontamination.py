@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.llm.words import ALNUM, LOWER, Texts, Words, covered, slices, text_index, texts_of, words_of
+from meterlytics.session import new_work_dir
 from meterlytics.sources.tables import table_path
 
 
@@ -164,9 +165,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_byt
 
     A match is ``window`` consecutive words of an item, or all words of a shorter one. NULL and
     empty texts have no words. ``longest_start`` is NULL without a match; of equally long matches
-    the first counts. The benchmark is searched in blocks of ``most_bytes``; with
-    more than one, their findings are put together by doc_id. Otherwise every row is judged by
-    itself, repeated ids too.
+    the first counts. Every row is judged by itself, also with a repeated or NULL doc_id. The
+    benchmark is searched in blocks of ``most_bytes``; with more than one, the rows are first
+    stored with numbers of their own, by which the findings are put together.
     """
 
     def search_block(block: Broadcast) -> DataFrame:
@@ -185,19 +186,24 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_byt
                     longest[i], start[i] = found.length[k], int(found.start[k] - words.bounds[i])
                 places = np.split(hit - words.bounds[own[hit]], np.searchsorted(hit, words.bounds[1:-1]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(words.bounds)), pa.array(places, pa.list_(pa.int64())), pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(longest), pa.array(start, pa.int64())],
-                    names=["doc_id", "n_words", "hits", "items", "longest", "longest_start"],
+                    [*(part.column(c) for c in keys), pa.array(np.diff(words.bounds)), pa.array(places, pa.list_(pa.int64())), pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(longest), pa.array(start, pa.int64())],
+                    names=[*keys, "n_words", "hits", "items", "longest", "longest_start"],
                 )
 
-        kind = docs.schema["doc_id"].dataType.simpleString()
-        return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, n_words long, hits array<long>, items array<string>, longest long, longest_start long")
-
-    found = [search_block(b) for b in _blocks(benchmark, most_bytes)]
-    if len(found) == 1:
-        return found[0]
+        kinds = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in keys)
+        return rows.mapInArrow(run, f"{kinds}n_words long, hits array<long>, items array<string>, longest long, longest_start long")
+
+    rows, keys = docs.select("doc_id", F.col("text").cast("string").alias("text")), ["doc_id"]
+    blocks = _blocks(benchmark, most_bytes)
+    if len(blocks) == 1:
+        return search_block(blocks[0])
+    folder = new_work_dir(docs.sparkSession, "rows")
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows, keys = docs.sparkSession.read.parquet(folder), ["row", "doc_id"]
+    found = [search_block(b) for b in blocks]
     merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")]
     best = F.max(F.struct("longest", (-F.col("longest_start")).alias("at")))
-    return reduce(DataFrame.unionAll, found).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged, best["longest"].alias("longest"), (-best["at"]).alias("longest_start"))
+    return reduce(DataFrame.unionAll, found).groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), *merged, best["longest"].alias("longest"), (-best["at"]).alias("longest_start")).drop("row")
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_bytes: int = 64 << 20) -> DataFrame:

@@ -56,3 +56,11 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert find_items(docs, bench).count() == 0
     assert {(r["n_words"], len(r["hits"])) for r in find_items(some, bench).collect()} == {(2, 0), (0, 0)}
+
+
+def test_rows_stay_apart_in_any_number_of_blocks(spark):
+    items = spark.createDataFrame([(i, f"item{i} has words of its own") for i in range(20)], "item_id long, text string")
+    texts = [(None, "item1 has words of its own"), (None, "nothing"), (7, "so item2 has words of its own"), (7, "item3 has words of its own"), (7, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    one, many = (sorted(map(str, find_items(docs, items, most_bytes=b).collect())) for b in (1 << 20, 100))
+    assert len(one) == 5 and many == one
