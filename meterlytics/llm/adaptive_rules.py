@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs follow the corpus: quantile sketches per language and source.
 
 A fixed cutoff suits one kind of text. Here every source of every language gets its own upper
-limits, taken from mergeable quantile sketches of its documents. A source with few documents
-uses the merged sketches of its language. Documents beyond a limit are not kept.
+limits, taken from mergeable quantile sketches of its documents. The fewer documents a source has,
+the more the merged sketches of its language count. Documents beyond a limit are not kept.
 """
 
 from __future__ import annotations
@@ -88,8 +88,9 @@ def group_limits(stats: DataFrame, least_docs: int = 200, spread: float = 3.0, s
     """Upper limits per (lang, source): upper quartile plus ``spread`` times the quartile range.
 
     Sketches are built per group in partial aggregates, so a source with most of the rows
-    costs no more than others. Groups of under ``least_docs`` documents take the limits of the
-    merged sketches of their language.
+    costs no more than others. Groups of under ``least_docs`` documents take a mean of their own
+    limits and those of the merged sketches of their language. Their own have a weight of
+    their documents over ``least_docs``, so limits don't jump when a source grows.
     """
     sketches = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(F.expr(e).cast("double"), F.lit(sketch_k)).alias(m) for m, (e, _) in MEASURES.items()))
 
@@ -101,7 +102,8 @@ def group_limits(stats: DataFrame, least_docs: int = 200, spread: float = 3.0, s
     merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m, F.lit(sketch_k)).alias(m) for m in MEASURES))
     merged = merged.select(F.col("lang").alias("_lang"), *(limits(least, m).alias(f"_{m}") for m, (_, least) in MEASURES.items()))
     both = own.join(merged, own["lang"].eqNullSafe(merged["_lang"]))
-    return both.select("lang", "source", *(F.when(F.col("n") >= least_docs, F.col(m)).otherwise(F.col(f"_{m}")).alias(f"max_{m}") for m in MEASURES))
+    share = F.col("n") / least_docs
+    return both.select("lang", "source", *(F.when(F.col("n") >= least_docs, F.col(m)).otherwise(share * F.col(m) + (1 - share) * F.col(f"_{m}")).alias(f"max_{m}") for m in MEASURES))
 
 
 def judge(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50, **limits) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from meterlytics.llm.adaptive_rules import judge
+from meterlytics.llm.adaptive_rules import group_limits, judge
 from meterlytics.llm.license_rules import find_licenses
 from meterlytics.llm.line_dedup import remove_repeated_chunks
 
@@ -38,6 +38,16 @@ def test_limits_follow_the_source(spark):
     assert not got[5000] and sum(got.values()) == 601
 
 
+def test_limits_do_not_jump_as_a_source_grows(spark):
+    def limit(n: int) -> float:
+        rows = [("en", "plain", 80, 400, 0, 0, 0)] * 1000 + [("en", "marked", 80, 400, 200, 0, 0)] * n
+        stats = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+        return group_limits(stats).filter("source = 'marked'").first()["max_symbols_per_char"]
+
+    few, half, nearly, enough = map(limit, (2, 100, 199, 200))
+    assert few < 0.06 and few < half < nearly < enough and enough - nearly < 0.01
+
+
 def test_line_chunks_keep_one_copy(spark):
     rng = random.Random(3)
     line = lambda: " ".join(rng.choice("abcdefgh") * rng.randrange(1, 6) for _ in range(6))
