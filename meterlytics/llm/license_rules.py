@@ -95,8 +95,8 @@ _add_creative_commons("attribution sharealike", "by sa", "4.0", "international")
 _add_creative_commons("attribution sharealike", "by sa", "3.0", "unported")
 _add_creative_commons("attribution", "by", "4.0", "international")
 
-#: Every known sentence holds one of these.
-_HINT = "(?i)licen[sc]e|permission|redistribut|free software|rights reserved"
+#: Every known sentence holds one of these; single words, since a line may end between any two.
+_HINT = "(?i)licen[sc]e|permission|redistribut|software|reserved"
 
 
 #: Ends of sentences. GNU notices go on after "Foundation;" and SPDX lines after "Identifier:".

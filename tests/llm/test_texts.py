@@ -157,3 +157,8 @@ The above copyright notice and this permission notice shall be included in all c
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     got = {r["doc_id"]: r["licenses"] for r in find_licenses(docs).collect()}
     assert got == {i: [name] for i, name in enumerate(notices.values())}
+
+
+def test_wrapped_sentence(spark):
+    docs = spark.createDataFrame([(1, "All rights\nreserved."), (2, "# All rights\n# reserved.")], "doc_id long, text string")
+    assert [r["licenses"] for r in find_licenses(docs).collect()] == [["All rights reserved"]] * 2
