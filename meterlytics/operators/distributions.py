@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlytics.functions.columns import clean, day_of, equal_width_bin
-from meterlytics.operators.sequence import with_lags
+from meterlytics.operators.sequence import join_by_shares, with_lags
 
 DEFAULT_ACCURACY = 100_000
 
@@ -44,15 +44,18 @@ def exact_quantiles(
     value: str,
     qs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
+    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Linear-interpolation quantiles (position ``q (n - 1)``) of ``value`` per group.
 
     Returns ``keys``, ``_n`` and ``_q`` (an array aligned with ``qs``).  NULL values are
-    ignored.  A group whose band misses its target rank, which the sketch's error bound rules
+    ignored.  ``spread`` names columns that differ between rows, so that those of one group
+    and value can be dealt to many tasks.  A group whose band misses its target rank, which the sketch's error bound rules
     out, gets NULL rather than a wrong value.
     """
     keys = list(keys)
-    vals = long.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    spread = spread or [*keys, value]
+    vals = long.select(*keys, F.col(value).cast("double").alias("_v"), F.xxhash64(*spread).alias("_spread")).filter(F.col("_v").isNotNull())
     margin = 4.0 / accuracy
     probes = []
     for q in qs:
@@ -66,7 +69,7 @@ def exact_quantiles(
     inside = reduce(or_, [v.between(lo, hi) for lo, hi in bands])
     # Rows outside every band share one group per key; Spark combines them before the shuffle.
     counted = (
-        vals.join(sketch, keys)
+        join_by_shares(vals, sketch, keys, ["_spread"])
         .groupBy(*keys, "_n", "_b", F.when(inside, v).alias("_same"))
         .agg(
             F.count(F.lit(1)).alias("_rows"),
@@ -104,8 +107,8 @@ def _describe_long(readings: DataFrame, measures: Sequence[str], absolute: Seque
         if m in absolute:
             v = F.abs(v)
         vals.append(v.alias(m))
-    wide = readings.select("meter_id", *vals)
-    return wide.unpivot(["meter_id"], list(measures), "measure", "value")
+    wide = readings.select("meter_id", "ts", *vals)
+    return wide.unpivot(["meter_id", "ts"], list(measures), "measure", "value")
 
 
 def _moments(long: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def describe_measures(
     """Per meter and measure: count, mean, sample std, min, exact quartiles, max."""
     long = _describe_long(readings, measures, absolute)
     moments = _moments(long)
-    quart = exact_quantiles(long, ["meter_id", "measure"], "value", [0.25, 0.5, 0.75], accuracy)
+    quart = exact_quantiles(long, ["meter_id", "measure"], "value", [0.25, 0.5, 0.75], accuracy, ["meter_id", "ts"])
     return _describe_out(moments, quart)
 
 

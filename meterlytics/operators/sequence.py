@@ -34,9 +34,22 @@ WIDTH = "_width"
 TARGET_CHUNK_ROWS = 50_000
 MIN_CHUNK_US = 60 * 1_000_000
 
+# Shares that a key's rows are dealt into where they look up a value of their key.
+SHARES = 16
+
 WindowCols = Callable[[Window], dict[str, Column]]
 
 
+def join_by_shares(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns of ``per_key``, which has one small row per key.
+
+    A key's rows are dealt into ``SHARES`` shares by a hash of ``by``, and each share meets its own copy of the
+    key's row. So a key with most of the rows is spread over tasks, also where ``per_key`` is too big to broadcast.
+    """
+    copies = per_key.withColumn("_share", F.explode(F.sequence(*[F.lit(n).cast("long") for n in (0, SHARES - 1)])))
+    return rows.withColumn("_share", F.pmod(F.xxhash64(*by), F.lit(SHARES))).join(copies, [*keys, "_share"]).drop("_share")
+
+
 def chunk_window(keys: Sequence[str], order: Sequence[Column]):
     return Window.partitionBy(*keys, CHUNK).orderBy(*order)
 
@@ -78,11 +91,14 @@ def with_chunk(
         d = df.withColumn(WIDTH, F.lit(chunk_us).cast("long"))
     else:
         # One small row per key; Spark broadcasts it while its size allows.
-        d = df.join(chunk_widths(df, keys, time_col, target_rows), list(keys))
+        d = join_by_shares(df, chunk_widths(df, keys, time_col, target_rows), keys, [time_col])
     # Never NULL, so Spark infers no extra not-null filter for joins on the chunk in some
     # branches only; identical branches then share one shuffle of the rows.
+    looked_up = WIDTH not in df.columns and chunk_us is None
     d = d.withColumn(CHUNK, F.coalesce(F.floor(micros(time_col) / F.col(WIDTH)), F.lit(0).cast("long")))
-    return d if keep_width else d.drop(WIDTH)
+    d = d if keep_width else d.drop(WIDTH)
+    # Without this, windows over a chunk would keep the layout of the lookup, which groups by key alone.
+    return d.repartition(*keys, CHUNK) if looked_up else d
 
 
 def chunked(

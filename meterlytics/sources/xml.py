@@ -29,9 +29,23 @@ SNAPSHOT_SCHEMA = T.StructType(
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "nullValue": "\u0000"}
 
 
-# One root element with nothing but white space, comments and instructions around it.
-_MISC = r"\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*+)*+"
-ONE_ROOT = rf"(?s)^\uFEFF?{_MISC}(?:<[\w:.\-]++[^<>]*/>|<([\w:.\-]++)(?>.*?</\1\s*>)){_MISC}$"
+# Parts that may hold tags as text. A CDATA section leaves a bracket, as it is text and not allowed outside the root.
+NOT_MARKUP = r"(?s)^\uFEFF|<!--.*?-->|<!(\[)CDATA\[.*?\]\]>|<\?.*?\?>|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
+TAG = r"""<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
+
+
+def single_root(text: Column) -> Column:
+    """Whether ``text`` is one element, with nothing but white space, comments and instructions around it.
+
+    Tags are counted by depth. Whether their names match is left to the parser, which stops at the
+    root's end and so misses what follows it.
+    """
+    rest = F.regexp_replace(text, NOT_MARKUP, "$1")
+    step = lambda tag: F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots"))
+    count = lambda acc, tag: F.struct((acc["depth"] + step(tag)).alias("depth"), (acc["roots"] + F.when(acc["depth"] == 0, 1).otherwise(0)).alias("roots"))
+    end = F.aggregate(F.regexp_extract_all(rest, F.lit(TAG), 0), start, count)
+    return rest.rlike(r"(?s)^\s*+<.*>\s*$") & (end["depth"] == 0) & (end["roots"] == 1)
 
 
 def number(text: Column) -> Column:
@@ -49,7 +63,7 @@ def parsed(payloads: DataFrame) -> DataFrame:
 
     The document goes through a generator, so filters on it read a column and don't parse it again.
     """
-    doc = F.when(F.col("payload").rlike(ONE_ROOT), F.from_xml(F.col("payload"), SNAPSHOT_SCHEMA, _XML_OPTIONS))
+    doc = F.when(single_root(F.col("payload")), F.from_xml(F.col("payload"), SNAPSHOT_SCHEMA, _XML_OPTIONS))
     return payloads.select("*", F.explode(F.array(doc)).alias("doc"))
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
-from meterlytics.operators.distributions import diff_series
+from meterlytics.operators.distributions import describe_measures, diff_series
 from meterlytics.operators.select import slice_time
-from meterlytics.operators.sequence import CHUNK, with_chunk
+from meterlytics.operators.sequence import CHUNK, join_by_shares, with_chunk
 from meterlytics.operators.smoothing import ewma
 
 START = dt.datetime(2025, 1, 1)
@@ -41,6 +44,37 @@ def test_stray_timestamp_keeps_chunks_small(spark):
     assert sizes.max() <= 2100 and sizes.sum() == len(rows)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    for key, value in zip(before, ("-1", "false"), strict=True):
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_heavy_meter_spreads_without_broadcast(spark, no_broadcast):
+    rows = frame(spark, [*series("A", 30_000), *series("B", 50)])
+    d = with_chunk(rows, ["meter_id"], target_rows=1000)
+    chunks = d.filter("meter_id = 'A'").groupBy(F.spark_partition_id().alias("task")).count().toPandas()["count"]
+    assert len(chunks) >= 6 and chunks.max() < 15_000
+    plan = diff_series(rows)._jdf.queryExecution().executedPlan().toString()
+    window = plan.index("Window [")
+    assert re.search(r"Exchange hashpartitioning\(([^)]*)\)", plan[window:])[1].split(", ")[1].startswith("_chunk#")
+
+
+def test_quartiles_of_a_heavy_meter_without_broadcast(spark, no_broadcast):
+    rng = np.random.default_rng(2)
+    values = np.where(rng.random(20_000) < 0.4, 7.0, rng.normal(size=20_000))
+    rows = spark.createDataFrame(pd.DataFrame({"meter_id": "A", "ts": pd.date_range(START, periods=len(values), freq="5s"), "PSYS": values}))
+    got = describe_measures(rows, ["PSYS"], []).first()
+    assert np.allclose([got["p25"], got["p50"], got["p75"]], np.quantile(values, [0.25, 0.5, 0.75]), rtol=1e-12)
+    sketch = rows.groupBy("meter_id").agg(F.max("PSYS").alias("top"))
+    shares = join_by_shares(rows, sketch, ["meter_id"], ["ts"]).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(shares) >= 4 and shares.sum() == len(values) and shares.max() < 0.6 * len(values)
+
+
 def test_ewma_across_chunks_and_long_gaps(spark):
     rng = np.random.default_rng(1)
     values = [*rng.normal(size=450), *[None] * 10_000, *rng.normal(size=700), *[None] * 500, 3.0]
