@@ -37,11 +37,5 @@ def format_plain_log_lines(readings: DataFrame, measures: Sequence[str] = LOG_ME
     return readings.select("meter_id", "ts", plain_line(F.col("ts"), [clean(m) for m in measures]).alias("line"))
 
 
-def plain_header(defs: DataFrame, measures: Sequence[str] = LOG_MEASURES) -> str:
-    """Header line of the ``plain`` style: ``Date&Time`` then each measure's alias."""
-    rows = {r["csv_code"]: r["code"] for r in defs.filter(F.col("csv_code").isin(*measures)).select("csv_code", "code").collect()}
-    return " ".join(["Date&Time", *[rows[m] for m in measures]])
-
-
 def csv_header(measures: Sequence[str] = LOG_MEASURES) -> str:
     return ";".join(["Date", "Time", *measures])

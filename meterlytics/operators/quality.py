@@ -47,11 +47,6 @@ def daily_facts(readings: DataFrame, minutes: int = 10, extra: dict[str, Column]
     return readings.groupBy("meter_id", day_of("ts").alias("day")).agg(*aggs)
 
 
-def day_grid(daily: DataFrame) -> DataFrame:
-    """Every calendar day from each meter's first to its last day in ``daily``."""
-    return densify_days(daily.select("meter_id", "day"))
-
-
 def densify_days(daily: DataFrame, fill: dict[str, Column] | None = None) -> DataFrame:
     """``daily`` on the full day grid; missing days get NULL, or the ``fill`` values given.
 

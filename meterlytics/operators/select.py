@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlytics.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, clean, day_of, time_of_day_micros
+from meterlytics.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, clean, time_of_day_micros
 from meterlytics.sources.tables import KEY_COLUMNS, measure_columns
 
 # The catalog spells one counter with a space; the stored column drops it.
@@ -171,6 +171,13 @@ def derived_units(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_units(readings: DataFrame, absolute: Sequence[str] = (), kilo: Sequence[str] = ()) -> DataFrame:
+    """``readings`` with ``abs_<measure>`` and ``kilo_<measure>`` (a thousandth) for the named measures that it has."""
+    named = {f"abs_{m}": F.abs(clean(m)) for m in absolute if m in readings.columns}
+    named |= {f"kilo_{m}": clean(m) / 1000.0 for m in kilo if m in readings.columns}
+    return readings.withColumns(named) if named else readings
+
+
 # Columns a device export carries that are identity or status, not measures.
 NON_MEASURES = ("SN", "ACTUAL_TARIFF_(EC)", "PRI_S(EC)_VALUE_(EC)")
 
@@ -182,7 +189,7 @@ def normalize_columns(readings: DataFrame, float32: bool = False) -> DataFrame:
     for c in readings.columns:
         if c in NON_MEASURES:
             continue
-        if c in KEY_COLUMNS or c == "day":
+        if c in (*KEY_COLUMNS, "day", "path"):
             out.append(F.col(f"`{c}`"))
             continue
         v = clean(F.col(f"`{c}`"))
@@ -217,16 +224,12 @@ def annotate_long(readings: DataFrame, defs: DataFrame) -> DataFrame:
     )
 
 
-def measures_present(readings: DataFrame, defs: DataFrame) -> DataFrame:
-    """Catalog measures the readings hold, with their count of non-NULL, non-NaN values."""
+def measures_present(readings: DataFrame, defs: DataFrame, with_column: bool = False) -> DataFrame:
+    """Catalog measures the readings hold, with their count of non-NULL, non-NaN values, and their ``column`` if asked."""
     values = measure_columns(readings)
     counts = readings.agg(*[F.count(clean(c)).alias(c) for c in values]).unpivot(
         [], values, "column", "values"
     )
     cat = catalog_columns(defs)
-    return cat.join(F.broadcast(counts), "column").select("api_no", "csv_code", "code", "unit", "values")
-
+    return cat.join(F.broadcast(counts), "column").select("api_no", "csv_code", "code", "unit", "values", *["column"] * with_column)
 
-def day_column(readings: DataFrame) -> DataFrame:
-    """Readings with their calendar ``day``, the store's partition column."""
-    return readings.withColumn("day", day_of("ts"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,14 +147,18 @@ def load_files(
     quarantine: str | None = None,
     batch_id: int | None = None,
     now: dt.datetime | None = None,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Write the rows of the ``taken`` files (``path``, ``basename``) as a new run, then
-    commit the run by appending one ledger entry per file.  Returns the run id."""
+    commit the run by appending one ledger entry per file.  Returns the run id.
+
+    ``convert`` may change the measures of the rows, which have a column each, before they are stored."""
     run = uuid.uuid4().hex
     files = log_files.join(taken.select("path"), "path", "left_semi")
     measures = log_measures(files)
     if measures:
-        rows = log_readings(files, measures).withColumns({"source_file": basename("path"), "run": F.lit(run)})
+        rows = log_readings(files, measures)
+        rows = (convert(rows) if convert else rows).withColumns({"source_file": basename("path"), "run": F.lit(run)})
         _append_by_day(rows.drop("path"), store)
     if quarantine:
         rejected_log_lines(files).withColumn("run", F.lit(run)).write.mode("append").parquet(quarantine)
@@ -177,12 +182,13 @@ def ingest_new_log_files(
     manifests: str,
     quarantine: str | None = None,
     now: dt.datetime | None = None,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Load files whose basename the ledger lacks and record them.
 
     Returns ``(rows, entries)``: the parsed rows of the files this run loaded and the ledger
     entries it appended.  Two new files with one basename fail the run before anything is
-    written.  ``manifests`` keeps the file set of each run.
+    written.  ``manifests`` keeps the file set of each run. ``convert`` is as in ``load_files``.
     """
     new = unseen_files(log_files, read_ledger(spark, ledger))
     manifest_path = f"{manifests.rstrip('/')}/{uuid.uuid4().hex}"
@@ -193,7 +199,7 @@ def ingest_new_log_files(
     clash = manifest.groupBy("basename").count().filter(F.col("count") > 1).limit(1).collect()
     if clash:
         raise ValueError(f"two new files share the basename {clash[0]['basename']!r}; nothing loaded")
-    run = load_files(spark, log_files, manifest, store, ledger, quarantine, now=now)
+    run = load_files(spark, log_files, manifest, store, ledger, quarantine, now=now, convert=convert)
     rows = parse_log_files(log_files.join(manifest.select("path"), "path", "left_semi"))
     entries = read_ledger(spark, ledger).filter(F.col("run") == run).select("dt", "path", "basename")
     return rows, entries

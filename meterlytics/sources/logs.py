@@ -10,6 +10,7 @@ size; files spread over the cluster.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,15 +26,20 @@ NON_MEASURE_COLUMNS = ("SN", "Date", "Time", "ACTUAL_TARIFF_(EC)", "PRI_S(EC)_VA
 HEADER_TO_COLUMN = {"kWh SYS_exp": "kWhSYS_exp"}
 
 
-def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Landed log files from storage as ``(path, modified_at, length, content)``."""
-    raw = spark.read.format("binaryFile").load(paths)
-    return raw.select(
-        "path",
-        F.col("modificationTime").alias("modified_at"),
-        "length",
-        F.decode("content", "UTF-8").alias("content"),
-    )
+#: What Spark's reader of whole files gives.
+RAW_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def from_raw_files(raw: DataFrame, folder: str) -> DataFrame:
+    """Whole files as ``(path, modified_at, length, content)``, with ``path`` starting below ``folder``."""
+    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/")
+    below = F.col("path").substr(F.locate(f"{root}/", "path") + len(root), F.length("path"))
+    return raw.select(below.alias("path"), F.col("modificationTime").alias("modified_at"), "length", F.decode("content", "UTF-8").alias("content"))
+
+
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in a folder and the folders below it. Names that start with ``_`` or ``.`` are left out."""
+    return from_raw_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), folder)
 
 
 def log_lines(log_files: DataFrame) -> DataFrame:
