@@ -2,7 +2,7 @@
 
 Licence texts differ in line breaks, comment signs, case and punctuation, hardly in wording.
 Each sentence is normalised and looked up among known licence sentences, and the order of the
-identifiers found in a document decides which licences it states.
+identifiers found in a document decides which licences it states. SPDX tags are read as expressions.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd_grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd_source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_endorse",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_endorse",
+    "the name of the author may not be used to endorse or promote products derived from this software without specific prior written permission": "bsd_endorse",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
     "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
     "released under the isc license": "isc",
@@ -108,7 +109,9 @@ def _look_up(known: dict[str, str], key: Column) -> Column:
 
 
 def _identifier(sentence: Column) -> Column:
-    return _look_up(SENTENCES, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
+    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    # "Neither the name of ... nor": any name may stand there, and one such as "Example Inc." ends a sentence.
+    return _look_up(SENTENCES, F.when(words.startswith("neither the name of "), F.regexp_replace(words, "^.* (?=nor the names? of )", "")).otherwise(words))
 
 
 def _identifiers(text: Column) -> Column:
@@ -122,6 +125,22 @@ def _identifiers(text: Column) -> Column:
     return F.filter(F.flatten(F.transform(F.split(text, _ENDS), of)), lambda x: x.isNotNull())
 
 
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)"
+_NAMES = {name.lower(): name for name in (*ALONE.values(), *(name for _, name in RULES))}
+
+
+def tagged_licenses(text: Column) -> Column:
+    """Licences that SPDX tags name, those of expressions such as ``(MIT OR GPL-2.0+ WITH exception)`` one by one.
+
+    GNU licences without a suffix get the one that says the same: ``GPL-2.0`` is ``GPL-2.0-only``.
+    """
+    parts = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TAG), 1), lambda x: F.split(F.regexp_replace(x, r"(?i)\bWITH\s+\S+", " "), r"[\s()]+")))
+    named = F.filter(parts, lambda x: x.rlike("^[A-Za-z0-9]") & ~F.upper(x).isin("OR", "AND", "NONE", "NOASSERTION"))
+    bare = r"(?i)^([AL]?GPL-\d\.\d)"
+    full = lambda x: F.regexp_replace(F.regexp_replace(x, bare + r"\+$", "$1-or-later"), bare + "$", "$1-only")
+    return F.transform(F.transform(named, full), lambda x: F.coalesce(_look_up(_NAMES, F.lower(x)), x))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``licenses`` (distinct, sorted) and ``sentences`` (identifiers in text order) per row of ``docs``.
 
@@ -129,8 +148,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     columns of ``docs`` are left out.
     """
     text = F.col("text").cast("string")
-    rows = docs.select("doc_id", F.when(text.rlike(_HINT), _identifiers(text)).alias("found"))
-    rows = rows.select("doc_id", F.coalesce("found", F.array().cast("array<string>")).alias("sentences"))
+    none = F.array().cast("array<string>")
+    rows = docs.select("doc_id", F.when(text.rlike(_HINT), _identifiers(text)).alias("found"), F.when(text.rlike("(?i)spdx-license"), tagged_licenses(text)).alias("tagged"))
+    rows = rows.select("doc_id", F.coalesce("found", none).alias("sentences"), F.coalesce("tagged", none).alias("_tagged"))
     rest, found = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|")), []
     for k, (parts, _) in enumerate(RULES):
         rows = rows.withColumn(f"_rest{k}", rest)
@@ -138,7 +158,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         found.append(F.when(F.contains(f"_rest{k}", F.lit("|" + pattern)), F.lit(RULES[k][1])))
         rest = F.replace(F.col(f"_rest{k}"), F.lit(pattern), F.lit("-|"))
     alone = F.transform(F.split(rest, r"\|"), lambda x: _look_up(ALONE, x))
-    return rows.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.concat(F.array(*found), alone)))).alias("licenses"), "sentences")
+    return rows.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.concat(F.array(*found), alone, "_tagged")))).alias("licenses"), "sentences")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
