@@ -53,8 +53,11 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"_id {rows.schema['_id'].dataType.simpleString()}, at long, size long, code binary")
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that stand earlier together with a line next to them.
+def remove_repeated_chunks(docs: DataFrame, least_words: int = 10) -> DataFrame:
+    """``docs`` without passages of several lines that stand earlier.
+
+    A passage is a run of lines, each of which stands earlier together with the next one. Passages with fewer
+    than ``least_words`` words stay, such as the closing braces of source code.
 
     Earlier is in a smaller doc_id, or before in the same text; so the first copy of every line stays.
     Blank lines don't count as neighbours. They go with the lines around them, and where nothing
@@ -79,16 +82,21 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
             texts, marks = batch.column("text"), batch.column(places)
             new, size, count = texts.to_pylist(), np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             for i in np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False)):
-                raw, parts, done = (new[i] or "").encode(), [], 0
+                raw, parts, done, runs = (new[i] or "").encode(), [], 0, []
                 for m in sorted(marks[int(i)].as_py(), key=lambda m: m["at"]):
                     at, stop = m["at"], m["at"] + m["size"]
                     # Another text with the same doc_id may have other lines here.
                     if _digest(raw[at:stop]) != m["code"]:
                         continue
-                    stop += raw[stop : stop + 1] == b"\n"
-                    parts.append(raw[done:at])
-                    count[i] += 1
-                    done = max(done, stop)
+                    if runs and at < runs[-1][1]:  # shares a line with the pair before it
+                        runs[-1][1:] = stop, runs[-1][2] + 1
+                    else:
+                        runs.append([at, stop, 1])
+                for at, stop, pairs in runs:
+                    if len(raw[at:stop].split()) >= least_words:
+                        parts.append(raw[done:at])
+                        count[i] += pairs
+                        done = stop + (raw[stop : stop + 1] == b"\n")
                 if count[i]:
                     left = b"".join([*parts, raw[done:]])
                     left = left if left.strip(b" \t\n\v\f\r") else b""
