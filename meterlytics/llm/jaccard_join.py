@@ -64,11 +64,15 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
 
 
+def _code(grams: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _signatures(rows: DataFrame, n: int, runs: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
             sets = ngram_sets(texts, n)
-            code = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
+            code = [_code(s) for s in sets]
             yield pa.RecordBatch.from_arrays([part.column("_id"), pa.array(code, pa.int64()), _lists(_paths(sets, runs))], names=["_id", "code", "paths"])
 
     return rows.mapInArrow(run, f"_id {rows.schema['_id'].dataType.simpleString()}, code long, paths array<long>")
@@ -110,6 +114,14 @@ def _compare(n: int, threshold: float):
     """Links inside each sorted group of rows; every pair counts in the first run that brings it together."""
 
     def group(rows: pa.Table, sets: list[np.ndarray]) -> list[tuple[int, int, int]]:
+        if pc.count_distinct(rows.column("_id")).as_py() < len(sets):
+            # Rows that repeat a doc_id: the first one with the document's n-grams stands for all.
+            first: dict = {}
+            for i, (name, code) in enumerate(zip(rows.column("_id").to_pylist(), rows.column("code").to_pylist(), strict=True)):
+                if name not in first and _code(sets[i]) == code:
+                    first[name] = i
+            only = list(first.values())
+            return [(only[a], only[b], n) for a, b, n in group(rows.take(pa.array(only)), [sets[i] for i in only])]
         size = np.array([len(s) for s in sets])
         both = overlaps(sets)
         linked = both >= threshold * (size[:, None] + size - both) - 1e-9
@@ -199,10 +211,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, miss:
     new = where.groupBy(F.col("run"), F.col("key")).agg(F.coalesce(*together, F.lit(False)).alias("old")).filter("not old").select(F.col("run").alias("_run"), F.col("key").alias("_key"))
     where = where.join(new, (F.col("run") == F.col("_run")) & (F.col("key") == F.col("_key"))).drop("_run", "_key")
     asked = where.groupBy(F.col("_id").alias("_of")).agg(F.first("keys").alias("keys"), F.collect_list(F.struct("run", "key", "size")).alias("in"))
-    asked = asked.join(classes.select(F.col("_id").alias("_class"), "copies"), F.col("_of") == F.col("_class")).drop("_class")
+    asked = asked.join(classes.select(F.col("_id").alias("_class"), "copies", "code"), F.col("_of") == F.col("_class")).drop("_class")
 
     asked_rows = rows.join(asked, F.col("_id") == F.col("_of")).drop("_of")
-    placed = asked_rows.select("_id", "keys", "copies", "text", F.explode("in").alias("at")).select("*", "at.*").drop("at")
+    placed = asked_rows.select("_id", "keys", "copies", "code", "text", F.explode("in").alias("at")).select("*", "at.*").drop("at")
     count = F.ceil(F.col("size") / most).cast("int")
     placed = placed.withColumn("block", F.when(F.col("size") <= most, 0).otherwise(F.pmod(F.hash("_id", "run"), count)))
     placed = placed.withColumn("_other", F.explode(F.when(F.col("size") <= most, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), count - 1))))

@@ -44,6 +44,8 @@ def test_all_pairs(spark, odd_texts):
         got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similar_documents(rows, most=most).collect()}
         assert got == want
     twice = rows.union(rows.limit(5)).union(rows.limit(1).selectExpr("cast(null as long)", "text", "code"))
+    repeated = rows.union(rows.filter("doc_id % 3 = 0")).union(rows.filter("doc_id % 9 = 0"))
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similar_documents(repeated, most=32).collect()} == want
     kept = [r["doc_id"] for r in one_of_each(twice).collect()]
     assert set(kept) == {None} | {i for i, (root, _) in want.items() if i == root}
 

@@ -81,21 +81,35 @@ def test_short_shared_passages_go(spark):
             own[3:3] = earlier[at : at + rng.randrange(2, 6)]
         docs.append((i, docs[i - 2][1] if i % 10 == 9 else "\n".join(own)))
     docs += [(200, "same\n" * 5), (201, "\n\n" + docs[0][1].replace("\n", "\n\n")), (202, docs[5][1] + "\n\n"), (203, docs[0][1].split("\n")[0] + "\n\nnew")]
-    seen, want = set(), {}
-    for i, text in docs:
-        lines = [x for x in re.findall(r"[^\n]*\n|[^\n]+$", text)]
-        full = [k for k, x in enumerate(lines) if x.strip()]
-        gone: set[int] = set()
-        for a, b in zip(full, full[1:]):
-            key = "".join(lines[a : b + 1]).removesuffix("\n")
-            if key in seen:
-                gone.update(range(a, b + 1))
-            seen.add(key)
-        left = "".join(x for k, x in enumerate(lines) if k not in gone)
-        want[i] = left if left.strip() or not gone else ""
-    got = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert got == want
-    assert all(got[i] == "" for i in range(9, 120, 10)) and got[200] == "same\n" and got[203] == docs[-1][1]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    for least in (1, 10, 30):
+        seen, want = set(), {}
+        for i, text in docs:
+            lines = [x for x in re.findall(r"[^\n]*\n|[^\n]+$", text)]
+            full = [k for k, x in enumerate(lines) if x.strip()]
+            runs: list[list[int]] = []
+            for a, b in zip(full, full[1:]):
+                key = "".join(lines[a : b + 1]).removesuffix("\n")
+                if key in seen:
+                    if runs and runs[-1][1] == a:
+                        runs[-1][1] = b
+                    else:
+                        runs.append([a, b])
+                seen.add(key)
+            gone = {k for a, b in runs if len("".join(lines[a : b + 1]).split()) >= least for k in range(a, b + 1)}
+            left = "".join(x for k, x in enumerate(lines) if k not in gone)
+            want[i] = left if left.strip() or not gone else ""
+        got = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(rows, least).collect()}
+        assert got == want
+        if least == 1:
+            assert all(got[i] == "" for i in range(9, 120, 10)) and got[200] == "same\n" and got[203] == docs[-1][1]
+
+
+def test_source_code_keeps_its_braces(spark):
+    # Made-up functions that end alike.
+    code = ["int one(int a) {\n  if (a) {\n    return a + 1;\n  }\n}\n", "int two(int b) {\n  while (b) {\n    b = b / 2;\n  }\n}\n"]
+    got = remove_repeated_chunks(spark.createDataFrame(list(enumerate(code)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == code
 
 
 def test_licences(spark):
@@ -162,3 +176,26 @@ The above copyright notice and this permission notice shall be included in all c
 def test_wrapped_sentence(spark):
     docs = spark.createDataFrame([(1, "All rights\nreserved."), (2, "# All rights\n# reserved.")], "doc_id long, text string")
     assert [r["licenses"] for r in find_licenses(docs).collect()] == [["All rights reserved"]] * 2
+
+
+def test_named_organisations_and_tags(spark):
+    terms = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    endorse = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = {
+        f"{terms}* Neither the name of Example Inc. nor the names of its\n  contributors {endorse}": ["BSD-3-Clause"],
+        f"{terms}* Neither the name of the University of Nowhere nor the names of its contributors {endorse}": ["BSD-3-Clause"],
+        f"{terms}* Neither the name of the copyright holder nor the names of its contributors {endorse}": ["BSD-3-Clause"],
+        terms: ["BSD-2-Clause"],
+        "// SPDX-License-Identifier: GPL-2.0\nint x;": ["GPL-2.0-only"],
+        "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "SPDX-License-Identifier: CC0-1.0": ["CC0-1.0"],
+        "SPDX-License-Identifier: MIT OR apache-2.0\n": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (LGPL-2.1 AND (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0))": ["GPL-2.0-or-later", "LGPL-2.1-only", "MIT"],
+        "SPDX-License-Identifier: NONE": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["licenses"] for r in find_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
