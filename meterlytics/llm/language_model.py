@@ -167,7 +167,7 @@ def learn(docs: DataFrame, counts: Counts, size: int, classes: int, rounds: int,
     return net, vocabulary
 
 
-def score_texts(docs: DataFrame, learn_from: Column, size: int = 32, frequent: int = 2048, classes: int = 32, most: int = 400_000, rounds: int = 3, workers: int = 24) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, size: int = 32, frequent: int = 2048, classes: int = 16, most: int = 400_000, rounds: int = 3, workers: int = 24) -> DataFrame:
     """Log10 probability of every text, learning from the rows where ``learn_from`` holds.
 
     Tokens are the words of a text with A to Z lower-cased, and its end. Per row of ``docs``:

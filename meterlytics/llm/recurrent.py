@@ -79,55 +79,80 @@ def lay_out(words: np.ndarray, bounds: np.ndarray, lanes: int, start: int) -> La
     return Lanes(read, wanted, document, carry)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _forward(net: Network, read: np.ndarray, carry: np.ndarray, state: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
-    size = net.state.shape[0]
-    states, kept = np.empty((*read.shape, size), np.float32), []
+class Steps(NamedTuple):
+    """What back-propagation needs of a window: per step and lane, the state before it, both gates, the
+    new content, and what the reset gate was applied to."""
+
+    before: np.ndarray
+    gates: np.ndarray
+    new: np.ndarray
+    inner: np.ndarray
+
+
+def _forward(net: Network, read: np.ndarray, carry: np.ndarray, state: np.ndarray, keep: bool) -> tuple[np.ndarray, Steps | None]:
+    """States after each step. The gates are half a hyperbolic tangent and a half, the logistic function."""
+    size, shape = net.state.shape[0], read.shape
+    states, inputs = np.empty((*shape, size), np.float32), net.inputs[read]
+    inputs[:, :, : 2 * size] *= 0.5
+    weights = net.state.copy()
+    weights[:, : 2 * size] *= 0.5
+    kept = Steps(*(np.empty((*shape, n * size), np.float32) for n in (1, 2, 1, 1))) if keep else None
+    starts = (carry == 0).any(1).tolist()
     for t in range(len(read)):
-        before = state * carry[t][:, None]
-        x, g = net.inputs[read[t]], before @ net.state
-        gates = _sigmoid(x[:, : 2 * size] + g[:, : 2 * size])
-        update, reset = gates[:, :size], gates[:, size:]
-        new = np.tanh(x[:, 2 * size :] + reset * g[:, 2 * size :])
-        state = new + update * (before - new)
+        before = state * carry[t][:, None] if starts[t] else state
+        g = before @ weights
+        gates = np.tanh(inputs[t, :, : 2 * size] + g[:, : 2 * size])
+        gates *= 0.5
+        gates += 0.5
+        inner = g[:, 2 * size :]
+        new = gates[:, size:] * inner
+        new += inputs[t, :, 2 * size :]
+        np.tanh(new, out=new)
+        state = before - new
+        state *= gates[:, :size]
+        state += new
         states[t] = state
-        if keep:
-            kept.append((before, update, reset, new, g[:, 2 * size :]))
+        if kept:
+            for whole, part in zip(kept, (before, gates, new, inner), strict=True):
+                whole[t] = part
     return states, kept
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+def _softmax(x: np.ndarray, wanted: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log probability of the wanted column of each row. ``x`` turns into the slopes of their negative sum, if asked."""
     x -= x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    rows = np.arange(len(x))
+    found = x[rows, wanted]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    if slopes:
+        x /= total[:, None]
+        x[rows, wanted] -= 1
+    return found - np.log(total)
 
 
 def log_probabilities(net: Network, vocabulary: Vocabulary, states: np.ndarray, wanted: np.ndarray, slopes: list | None = None) -> np.ndarray:
     """Natural log probability of each wanted word. ``slopes`` collects those of the weights and states."""
+    order = np.argsort(vocabulary.classes[wanted], kind="stable")
+    states, wanted = states[order], wanted[order]
     own = vocabulary.classes[wanted]
-    scores = _log_softmax(states @ net.class_weights + net.class_bias)
-    rows = np.arange(len(wanted))
-    found = scores[rows, own].astype(np.float64)
+    miss = states @ net.class_weights + net.class_bias
+    found = _softmax(miss, own, slopes is not None).astype(np.float64)
     if slopes is not None:
-        miss = np.exp(scores)
-        miss[rows, own] -= 1
         back, words, bias = miss @ net.class_weights.T, np.zeros_like(net.word_weights), np.zeros_like(net.word_bias)
-    order = np.argsort(own, kind="stable")
-    cuts = np.searchsorted(own[order], np.arange(len(vocabulary.first) + 1))
+    cuts = np.searchsorted(own, np.arange(len(vocabulary.first) + 1))
     for c in np.flatnonzero((np.diff(cuts) > 0) & (vocabulary.end - vocabulary.first > 1)):
-        i, j, at = vocabulary.first[c], vocabulary.end[c], order[cuts[c] : cuts[c + 1]]
-        inner, column = _log_softmax(states[at] @ net.word_weights[i:j].T + net.word_bias[i:j]), wanted[at] - i
-        found[at] += inner[np.arange(len(at)), column]
+        i, j, at = vocabulary.first[c], vocabulary.end[c], slice(cuts[c], cuts[c + 1])
+        inner = states[at] @ net.word_weights[i:j].T + net.word_bias[i:j]
+        found[at] += _softmax(inner, wanted[at] - i, slopes is not None)
         if slopes is not None:
-            inner = np.exp(inner)
-            inner[np.arange(len(at)), column] -= 1
             back[at] += inner @ net.word_weights[i:j]
             words[i:j], bias[i:j] = inner.T @ states[at], inner.sum(0)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
     if slopes is not None:
-        slopes += [back, states.T @ miss, miss.sum(0), words, bias]
-    return found
+        slopes += [back[place], states.T @ miss, miss.sum(0), words, bias]
+    return found[place]
 
 
 def score(net: Network, vocabulary: Vocabulary, words: np.ndarray, bounds: np.ndarray, lanes: int = 256) -> np.ndarray:
@@ -145,7 +170,7 @@ def score(net: Network, vocabulary: Vocabulary, words: np.ndarray, bounds: np.nd
     return total
 
 
-def train(net: Network, vocabulary: Vocabulary, words: np.ndarray, bounds: np.ndarray, lanes: int = 32, window: int = 32, rate: float = 0.05) -> Network:
+def train(net: Network, vocabulary: Vocabulary, words: np.ndarray, bounds: np.ndarray, lanes: int = 64, window: int = 32, rate: float = 0.07) -> Network:
     """One pass over the documents: back-propagation within each window, Adagrad steps between them."""
     net = Network(*(a.copy() for a in net))
     squares = [np.full_like(a, 1e-3) for a in net]
@@ -161,22 +186,34 @@ def train(net: Network, vocabulary: Vocabulary, words: np.ndarray, bounds: np.nd
         count = real.sum()
         back = np.zeros_like(states)
         back[real] = slopes[0]
-        later, inputs, weights = np.zeros_like(state), np.empty((*read.shape, 3 * size), np.float32), np.zeros_like(net.state)
+        # How each gate and the new content answer to a change of the state, for the whole window at once.
+        update, reset = kept.gates[:, :, :size], kept.gates[:, :, size:]
+        by_new = (1 - update) * (1 - kept.new * kept.new)
+        answers = np.concatenate([(kept.before - kept.new) * update * (1 - update), by_new * kept.inner * reset * (1 - reset), by_new * reset], axis=2)
+        starts, turned = (carry == 0).any(1).tolist(), np.ascontiguousarray(net.state.T)
+        later = np.zeros_like(state)
         for t in range(len(read) - 1, -1, -1):
-            before, update, reset, new, inner = kept[t]
-            now = back[t] + later
-            a_new = now * (1 - update) * (1 - new * new)
-            a_update = now * (before - new) * update * (1 - update)
-            a_reset = a_new * inner * reset * (1 - reset)
-            inputs[t] = np.concatenate([a_update, a_reset, a_new], axis=1)
-            gates = np.concatenate([a_update, a_reset, a_new * reset], axis=1)
-            weights += before.T @ gates
-            later = (now * update + gates @ net.state.T) * carry[t][:, None]
+            now = back[t]
+            now += later
+            answers[t].reshape(-1, 3, size)[...] *= now[:, None]
+            later = answers[t] @ turned
+            later += now * update[t]
+            if starts[t]:
+                later *= carry[t][:, None]
+        weights = kept.before.reshape(-1, size).T @ answers.reshape(-1, 3 * size)
+        inputs = answers
+        inputs[:, :, 2 * size :] = back * by_new
         used, rows = np.unique(read, return_inverse=True)
         order = np.argsort(rows.ravel(), kind="stable")
-        summed = np.add.reduceat(inputs.reshape(-1, 3 * size)[order], np.searchsorted(rows.ravel()[order], np.arange(len(used))))
+        # Differences of running sums, which NumPy forms faster than sums of many short groups.
+        running = np.cumsum(inputs.reshape(-1, 3 * size)[order], axis=0)
+        ends = running[np.append(np.searchsorted(rows.ravel()[order], np.arange(1, len(used))), len(order)) - 1]
+        summed = np.diff(ends, axis=0, prepend=np.float32(0))
         for k, (slope, where) in enumerate([(summed, used), (weights, ...), *((s, ...) for s in slopes[1:])]):
-            slope = np.clip(slope / count * 32, -1, 1)
+            slope *= np.float32(32 / count)
+            np.clip(slope, -1, 1, out=slope)
             squares[k][where] += slope * slope
-            net[k][where] -= rate * slope / np.sqrt(squares[k][where])
+            slope *= rate
+            slope /= np.sqrt(squares[k][where])
+            net[k][where] -= slope
     return net
