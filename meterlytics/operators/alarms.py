@@ -32,6 +32,11 @@ def valid_coil_frame() -> Column:
     return (F.col("function_code") < 128) & (F.size("bits") == COIL_BITS)
 
 
+def coil_reject_reason() -> Column:
+    """Why an alarm read can't be used, NULL when it can."""
+    return F.when(F.col("function_code") >= 128, F.lit("exception")).when(F.size("bits") != COIL_BITS, F.lit("bit_count"))
+
+
 def decode_alarm_bits(coil_frames: DataFrame) -> DataFrame:
     """One row per valid frame and named position: ``position``, ``code``, ``is_on``."""
     flags = F.array(

@@ -47,6 +47,11 @@ def energy_per_day_unmasked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.energy_per_day_unmasked(_readings(spark, tables_dir))
 
 
+def interval_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """kWh per meter and quarter hour, estimated where the counter wasn't read."""
+    return energy.interval_energy(_readings(spark, tables_dir))
+
+
 def energy_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.energy_per_week(_readings(spark, tables_dir))
 

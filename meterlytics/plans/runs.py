@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlytics.operators.alarms import coil_reject_reason
 from meterlytics.operators.decode import frame_reject_reason
 from meterlytics.operators.statement import monthly_energy
+from meterlytics.operators.status import fleet_status as present_state
+from meterlytics.plans.audit import audit_logs
 from meterlytics.plans.ingest import ingest_new_log_files, read_store
 from meterlytics.plans.reports import run_reports
 from meterlytics.session import new_work_dir
 from meterlytics.sources.logs import as_readings, rejected_log_lines
-from meterlytics.sources.tables import LOG_FILES, REGISTER_FRAMES, measure_columns, read_measure_defs, read_readings, read_table
+from meterlytics.sources.tables import COIL_FRAMES, INGEST_LEDGER, LOG_FILES, REGISTER_FRAMES, XML_SNAPSHOTS, measure_columns, read_measure_defs, read_readings, read_table
+from meterlytics.sources.xml import parsed, reject_reason
 
 
 def merged_readings(readings: DataFrame, log_files: DataFrame) -> DataFrame:
@@ -63,3 +67,28 @@ def daily_ingest_and_report(
     whole = readings.unionByName(loaded, allowMissingColumns=True)
     written = {r["report"]: r["path"] for r in run_reports(spark, whole, f"{out}/reports", ["energy_per_day"]).collect()}
     return spark.read.parquet(written["energy_per_day"])
+
+
+def fleet_status(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the present state of every meter (``status``), and the invalid register frames, alarm reads and
+    XML documents with their reason (``rejected_frames``, ``rejected_alarm_reads``, ``rejected_documents``)."""
+    out = out or new_work_dir(spark, "status")
+    frames, coils, payloads = (read_table(spark, tables_dir, name) for name in (REGISTER_FRAMES, COIL_FRAMES, XML_SNAPSHOTS))
+    checked = {
+        "rejected_frames": frames.withColumn("reject_reason", frame_reject_reason()),
+        "rejected_alarm_reads": coils.withColumn("reject_reason", coil_reject_reason()),
+        "rejected_documents": parsed(payloads).withColumn("reject_reason", reject_reason()).drop("doc"),
+    }
+    for name, rows in checked.items():
+        rows.filter("reject_reason is not null").write.parquet(f"{out}/{name}")
+    present_state(read_readings(spark, tables_dir), frames, coils, payloads, read_measure_defs(spark, tables_dir)).write.parquet(f"{out}/status")
+    return spark.read.parquet(f"{out}/status")
+
+
+def audit_loaded_logs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write for every landed log file whether the ledger has it, and how many of its lines the stored
+    readings lack (``missing``) or have too often (``surplus``)."""
+    out = out or new_work_dir(spark, "audit")
+    logs, ledger = (read_table(spark, tables_dir, name) for name in (LOG_FILES, INGEST_LEDGER))
+    audit_logs(logs, ledger, read_readings(spark, tables_dir)).write.parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/audit")
