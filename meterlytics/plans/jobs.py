@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlytics.operators import alarms, decode, distributions, energy, formatting, quality, select
 from meterlytics.operators import resample as binning
-from meterlytics.operators import smoothing, spectral, throttle
+from meterlytics.operators import profiles, smoothing, spectral, throttle
 from meterlytics.plans.ingest import unseen_files
 from meterlytics.sources import logs, xml
 from meterlytics.sources.tables import (
@@ -367,3 +367,8 @@ def resample_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts, time span and completeness of every day of the meters that log every five seconds."""
     return quality.day_checks(read_table(spark, tables_dir, STEADY_READINGS), minutes=10, low=16_000, high=17_000)
+
+
+def load_profile_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four groups of meters with similar typical days."""
+    return profiles.load_profile_groups(_readings(spark, tables_dir), k=4)
