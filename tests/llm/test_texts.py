@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from meterlytics.llm.adaptive_rules import group_limits, judge
 from meterlytics.llm.license_rules import find_licenses
-from meterlytics.llm.line_dedup import remove_repeated_chunks
+from meterlytics.llm.line_dedup import chunk_borders, full_lines, remove_repeated_chunks
+from meterlytics.llm.words import fingerprints, texts_of
 
 
 def test_statistics_match_plain_counts(spark, odd_texts):
@@ -69,6 +72,24 @@ def test_line_chunks_keep_one_copy(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_chunks_do_not_shift_with_the_lines_around_them():
+    rng = random.Random(8)
+    lines = [str(rng.random()) for _ in range(400)]
+
+    def chunks(*texts: str) -> list[set[bytes]]:
+        data = texts_of(pa.array(texts))
+        own, starts, ends = full_lines(data)
+        at = [i for i, b in enumerate(chunk_borders(own, fingerprints(data.data, starts, ends))) if b]
+        found: list[set[bytes]] = [set() for _ in texts]
+        for a, b in zip(at, at[1:]):
+            if own[a] == own[b]:
+                found[own[a]].add(data.data[starts[a] : ends[b]].tobytes())
+        return found
+
+    plain, longer, single = chunks("\n".join(lines), "\n".join(["new", *lines[:200], "more", "lines", *lines[200:]]), "one line")
+    assert 60 < len(plain) < 140 and len(plain - longer) <= 2 and not single
+
+
 def test_short_shared_passages_go(spark):
     rng = random.Random(6)
     line = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(4))
