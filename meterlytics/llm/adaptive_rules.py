@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.llm.words import NOT_SPACE, covered, fingerprints, joined, mixed, per_text, room, slices, text_index, windows, words_of
+from meterlytics.session import new_work_dir
 from meterlytics.sources.tables import table_path
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -113,9 +114,12 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50,
     ``max_repeated_percent`` percent of words in repeated three-word windows. ``kept`` is false
     for those and for documents above any limit of their language and source. NULL languages
     and sources form groups of their own. Each row is judged by itself, so repeated rows get
-    the same verdict; an empty table gives an empty result.
+    the same verdict; an empty table gives an empty result. The statistics are written to the shared
+    work folder first, so each text is read once.
     """
-    stats = text_statistics(docs).withColumn("base_failed", F.expr(f"n_words < {int(min_words)} or 100 * n_repeat_words > {int(max_repeated_percent)} * n_words"))
+    folder = new_work_dir(docs.sparkSession, "statistics")
+    text_statistics(docs).write.parquet(folder)
+    stats = docs.sparkSession.read.parquet(folder).withColumn("base_failed", F.expr(f"n_words < {int(min_words)} or 100 * n_repeat_words > {int(max_repeated_percent)} * n_words"))
     cut = group_limits(stats.filter(~F.col("base_failed")), **limits).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(f"max_{m}" for m in MEASURES))
     rows = stats.join(cut, stats["lang"].eqNullSafe(cut["_lang"]) & stats["source"].eqNullSafe(cut["_source"]), "left")
     inside = " and ".join(f"{e} <= max_{m}" for m, (e, _) in MEASURES.items())
