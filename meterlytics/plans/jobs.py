@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlytics.operators import alarms, decode, distributions, energy, formatting, quality, select
+from meterlytics.operators import alarms, appliances, decode, distributions, energy, formatting, quality, select
 from meterlytics.operators import resample as binning
 from meterlytics.operators import profiles, smoothing, spectral, throttle
 from meterlytics.plans.ingest import unseen_files
@@ -372,3 +372,8 @@ def report_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_profile_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four groups of meters with similar typical days."""
     return profiles.load_profile_groups(_readings(spark, tables_dir), k=4)
+
+
+def appliance_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When appliances of fixed power were switched on and off, per phase."""
+    return appliances.appliance_runs(read_table(spark, tables_dir, STEADY_READINGS), noise=50.0, match=20.0)
