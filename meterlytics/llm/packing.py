@@ -181,7 +181,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, block: int = 4096, islands: in
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for r in frame.itertuples(index=False):
-                bins, lengths = np.asarray(r.bins), np.asarray(r.lengths)
+                bins, lengths = np.asarray(r.bins, np.int64), np.asarray(r.lengths)
                 order = np.argsort(bins, kind="stable")
                 before = np.cumsum(lengths[order]) - lengths[order]
                 first = np.append(True, bins[order][1:] != bins[order][:-1])

@@ -55,3 +55,14 @@ def test_pieces_hold_every_id(spark, tmp_path, odd_texts):
         assert r["ids_crc32"] == zlib.crc32(np.array(want[r["doc_id"]][r["start"] : r["start"] + r["length"]], "<u4").tobytes())
     assert max(fill.values()) <= 1024 and len(fill) <= 1.02 * sum(map(len, want.values())) / 1024 + 1
     assert pack(token_pieces(rows.limit(0))).count() == 0
+
+
+def test_sequences_of_many_blocks_have_numbers_of_their_own(spark):
+    pieces = spark.range(600).selectExpr("id as doc_id", "1 + id * 37 % 99 as length")
+    placed = pack(pieces, capacity=100, block=4, islands=1, epochs=1).collect()
+    assert len(placed) == 600
+    fill: dict[int, int] = {}
+    for r in sorted(placed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert fill.get(r["sequence_id"], 0) == r["offset"]
+        fill[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(fill.values()) <= 100 and len({i >> 24 for i in fill}) > 128
