@@ -54,22 +54,27 @@ def log_lines(log_files: DataFrame) -> DataFrame:
     files = log_files.select(
         "path",
         lines.alias("_lines"),
+        F.size(lines).alias("_count"),
         header.alias("header"),
         F.nullif(F.regexp_extract(basename("path"), r"log_([^_]*)_", 1), F.lit("")).alias("meter_from_name"),
     )
-    exploded = files.select(
-        "path", "header", "meter_from_name", F.size("_lines").alias("_count"), F.posexplode("_lines").alias("_pos", "_raw")
-    )
-    line = F.regexp_replace(F.col("_raw"), "\r$", "")
-    return exploded.select(
+    # The lines are counted before: each exploded row would carry all lines of its file otherwise.
+    exploded = files.select("path", "header", "meter_from_name", "_count", F.posexplode("_lines").alias("_pos", "_raw"))
+    lines = exploded.select(
         "path",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
-        line.alias("line"),
-        F.transform(F.split(line, ";", -1), lambda x: F.trim(x)).alias("fields"),
+        F.regexp_replace(F.col("_raw"), "\r$", "").alias("line"),
         "header",
         (F.col("_pos") < F.col("_count") - 1).alias("ended"),
         "meter_from_name",
     )
+    fields = F.transform(F.split("line", ";", -1), lambda x: F.trim(x))
+    return lines.select("path", "line_no", "line", _once(fields=fields), "header", "ended", "meter_from_name")
+
+
+def _once(**columns: Column) -> Column:
+    """Columns that go through a generator, so filters and later columns read them and don't compute them again."""
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
 
 
 def _field(name: str) -> Column:
@@ -90,12 +95,14 @@ def line_reject_reason() -> Column:
     return (
         F.when(~F.col("ended"), F.lit("incomplete"))
         .when(F.size("fields") != F.size("header"), F.lit("field_count"))
-        .when(_field("Date").isNull() | _field("Time").isNull() | _line_ts().isNull(), F.lit("timestamp"))
+        .when(_field("Date").isNull() | _field("Time").isNull() | F.col("ts").isNull(), F.lit("timestamp"))
     )
 
 
 def _data_lines(log_files: DataFrame) -> DataFrame:
-    return log_lines(log_files).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    """Non-empty lines below the header, with ``meter_id`` and ``ts``."""
+    lines = log_lines(log_files).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    return lines.select("*", _once(meter_id=_meter(), ts=_line_ts()))
 
 
 def rejected_log_lines(log_files: DataFrame) -> DataFrame:
@@ -123,13 +130,7 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
     lines = _data_lines(log_files).filter(line_reject_reason().isNull())
     skip = F.array(*[F.lit(c) for c in NON_MEASURE_COLUMNS])
     pairs = F.filter(F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("f")), lambda p: ~F.array_contains(skip, p["h"]))
-    return lines.select(
-        "path",
-        "line_no",
-        _meter().alias("meter_id"),
-        _line_ts().alias("ts"),
-        F.inline(pairs),
-    ).select("path", "line_no", "meter_id", "ts", _measure_name(F.col("h")).alias("measure"), number(F.col("f")).alias("value"))
+    return lines.select("path", "line_no", "meter_id", "ts", F.inline(pairs)).select("path", "line_no", "meter_id", "ts", _measure_name(F.col("h")).alias("measure"), number(F.col("f")).alias("value"))
 
 
 def log_measures(log_files: DataFrame) -> list[str]:
@@ -144,10 +145,9 @@ def log_readings(log_files: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Logs in the shape of readings: one row per accepted data line with ``path``, ``meter_id``,
     ``ts`` and a column per measure, NULL where the file's header lacks it."""
     lines = _data_lines(log_files).filter(line_reject_reason().isNull())
-    lines = lines.withColumn("_names", F.transform("header", _measure_name))
-    place = {m: F.array_position("_names", m).cast("int") for m in measures}
-    values = [number(F.when(at > 0, F.try_element_at("fields", at))).alias(m) for m, at in place.items()]
-    return lines.select("path", _meter().alias("meter_id"), _line_ts().alias("ts"), *values)
+    lines = lines.select("path", "meter_id", "ts", _once(_names=F.transform("header", _measure_name), _numbers=F.transform("fields", number)))
+    values = [F.try_element_at("_numbers", F.nullif(F.array_position("_names", m), F.lit(0)).cast("int")).alias(m) for m in measures]
+    return lines.select("path", "meter_id", "ts", *values)
 
 
 def as_readings(source: DataFrame, measures: Sequence[str]) -> DataFrame:

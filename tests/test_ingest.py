@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 import pytest
@@ -19,7 +20,7 @@ from meterlytics.plans.ingest import (
     unseen_files,
 )
 from meterlytics.session import work_root
-from meterlytics.sources.logs import parse_log_files, rejected_log_lines
+from meterlytics.sources.logs import log_lines, log_readings, parse_log_files, rejected_log_lines
 
 T0 = dt.datetime(2025, 1, 2, 3, 4, 5)
 
@@ -135,3 +136,13 @@ def test_format_round_trip(spark):
     got = sorted((r["ts"], r["measure"], r["value"]) for r in back.collect())
     assert (T0, "P2", -2.0) in got and (T0, "P3", None) in got and len(got) == 6
     assert back.filter(F.col("meter_id") != "M1").count() == 0
+
+
+def test_lines_do_not_carry_the_whole_file(spark):
+    lines = 3000
+    text = "Date;Time;P1\n" + "".join(f"01/01/2025;{i // 3600}:{i // 60 % 60}:{i % 60};{i}\n" for i in range(lines))
+    logs = spark.createDataFrame([("/in/log_M1_2025-01-01.csv", text)], "path string, content string")
+    plan = log_lines(logs)._jdf.queryExecution().executedPlan().toString()
+    (kept,) = re.findall(r"Generate posexplode\(.*?\), \[(.*?)\]", plan)
+    assert "path" in kept and "_lines" not in kept
+    assert log_readings(logs, ["P1", "P2"]).selectExpr("count(distinct meter_id, ts)", "sum(P1)", "count(P2)").first()[:] == (lines, lines * (lines - 1) / 2, 0)
