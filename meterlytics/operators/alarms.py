@@ -103,16 +103,14 @@ def runs(df: DataFrame, keys: list[str], value: str, order: list[Column]) -> Dat
 
 def alarm_episodes(coil_frames: DataFrame) -> DataFrame:
     """Episodes per meter and alarm: maximal runs of consecutive valid reads with the bit on."""
-    reads = coil_reads(coil_frames)
-    long = reads.select(
-        "meter_id",
-        "ts",
-        F.inline(F.array(*[F.struct(F.lit(code).alias("code"), F.col(f"b{p}").alias("on")) for p, code in ALARM_POSITIONS.items()])),
-    )
-    labelled = runs(long, ["meter_id", "code"], "on", [F.col("ts")])
+    # A run's reads follow each other among all reads of the meter and among those with the bit on, so
+    # both positions differ by the same number. Only bits that are on become rows.
+    reads = with_index(coil_reads(coil_frames), ["meter_id"], [F.col("ts")], keep_width=True).withColumnRenamed(IDX, "_pos")
+    codes = F.array(*[F.when(F.col(f"b{p}"), F.lit(code)) for p, code in ALARM_POSITIONS.items()])
+    on = reads.select("meter_id", "ts", "_pos", WIDTH, F.explode(F.array_compact(codes)).alias("code"))
     return (
-        labelled.filter("on")
-        .groupBy("meter_id", "code", "_run")
+        with_index(on, ["meter_id", "code"], [F.col("ts")])
+        .groupBy("meter_id", "code", (F.col("_pos") - F.col(IDX)).alias("_run"))
         .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("reads"))
         .drop("_run")
     )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlytics.operators import alarms, decode, distributions, energy, quality, resample, select
+from meterlytics.operators import alarms, decode, distributions, energy, quality, resample, select, sequence
 from meterlytics.operators.smoothing import ewma
 from meterlytics.operators.spectral import power_spectrum
 from meterlytics.operators.throttle import throttle_hold, throttle_snapshots
@@ -163,6 +163,15 @@ def test_alarm_episodes(spark):
     assert got == [("F", at(15), at(20), 2), ("OV1", at(0), at(5), 2), ("OV1", at(15), at(15), 1)]
 
 
+def test_alarm_episodes_place_reads_once_per_meter(spark, monkeypatch):
+    keys = []
+    widths = sequence.chunk_widths
+    monkeypatch.setattr(sequence, "chunk_widths", lambda df, by, *rest: keys.append(list(by)) or widths(df, by, *rest))
+    rows = [("M1", at(0), 1, bits(1, 2), T0), ("M1", at(5), 1, bits(2), T0), ("M2", at(0), 1, bits(), T0)]
+    got = sorted((r["meter_id"], r["code"], r["reads"]) for r in alarms.alarm_episodes(coil(spark, rows)).collect())
+    assert got == [("M1", "OV1", 1), ("M1", "OV2", 2)] and keys == [["meter_id"]]
+
+
 def test_completeness_window(spark):
     day = dt.datetime(2025, 4, 8)
     rows = [("A", day + dt.timedelta(minutes=10), 1.0), ("A", day + dt.timedelta(hours=23, minutes=55, seconds=59), 1.0),
