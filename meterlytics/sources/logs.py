@@ -5,7 +5,7 @@ output has no ``SN`` and names the meter in its file name (``log_<meter>_<date>.
 Headers differ between files, so each file is split against its own header: the header is
 taken from the file's first line and zipped with every data line, all in column
 expressions.  A file is exploded to lines inside one task, which bounds the work by file
-size; files spread over the cluster.
+size.  Files are dealt out to all tasks first, since one stored part may hold many of them.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def log_lines(log_files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("content"), "^\\uFEFF", "")
     lines = F.split(text, "\n", -1)
     header = F.transform(F.split(F.regexp_replace(lines[0], "\r$", ""), ";", -1), lambda x: F.trim(x))
-    files = log_files.select(
+    # Logs are small when stored and long when split, so a task that reads many of them would have most of the work.
+    files = log_files.select("path", "content").repartition("path").select(
         "path",
         lines.alias("_lines"),
         F.size(lines).alias("_count"),

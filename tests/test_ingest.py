@@ -146,3 +146,15 @@ def test_lines_do_not_carry_the_whole_file(spark):
     (kept,) = re.findall(r"Generate posexplode\(.*?\), \[(.*?)\]", plan)
     assert "path" in kept and "_lines" not in kept
     assert log_readings(logs, ["P1", "P2"]).selectExpr("count(distinct meter_id, ts)", "sum(P1)", "count(P2)").first()[:] == (lines, lines * (lines - 1) / 2, 0)
+
+
+def test_files_of_one_stored_part_are_split_in_several_tasks(spark):
+    logs = files_df(spark, [(f"/in/log_M{k}_2025-01-01.csv", LOGGER) for k in range(40)]).coalesce(1)
+    option = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "false")
+    try:
+        tasks = log_lines(logs).groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set(option, before)
+    assert tasks > 1
